@@ -25,7 +25,7 @@ def parsed_topic(table: str, alias: str) -> str:
     return f"""
 {alias}_rows AS (
   SELECT DISTINCT ON (topic, "partition", "offset")
-         topic, "partition", "offset", key, value, "timestamp"::TIMESTAMP AS arrival
+         topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS arrival
   FROM {table}
 ),
 {alias}_q AS (
@@ -164,7 +164,7 @@ SELECT site, day, the_timestamp, window_daily_values FROM daily WHERE m_name = '
 FEED = f"""
 feed_rows AS (
   SELECT DISTINCT ON (topic, "partition", "offset")
-         topic, "partition", "offset", key, value, "timestamp"::TIMESTAMP AS arrival
+         topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS arrival
   FROM daily_messages
 ),
 feed_q AS (
@@ -310,10 +310,10 @@ SELECT site, m_name, date_trunc('day', m_timestamp) AS day, max(m_timestamp) AS
             WHEN m_name IN ('Etot', 'Wtot') THEN max(m_value) ELSE sum(m_value) END AS window_daily_values
 FROM both_readings WHERE m_value IS NOT NULL
 GROUP BY site, m_name, date_trunc('day', m_timestamp)""",
-    "unpivot_frame": """SELECT site_code AS site, m_name, ts::TIMESTAMP AS m_timestamp, m_value
+    "unpivot_frame": """SELECT site_code AS site, m_name, timezone('UTC', ts) AS m_timestamp, m_value
 FROM sample_frames UNPIVOT (m_value FOR m_name IN (TH1, TH2, HVAC1, HVAC2, MiAC1, MiAC2, W1))""",
     "frame_daily_rollup": """WITH r AS (
-  SELECT site_code AS site, m_name, ts::TIMESTAMP AS m_timestamp, m_value
+  SELECT site_code AS site, m_name, timezone('UTC', ts) AS m_timestamp, m_value
   FROM sample_frames UNPIVOT (m_value FOR m_name IN (TH1, TH2, HVAC1, HVAC2, MiAC1, MiAC2, W1))
 )
 SELECT site, m_name, date_trunc('day', m_timestamp) AS day, max(m_timestamp) AS the_timestamp,
