@@ -26,8 +26,21 @@ def _strict_time(text: Column, pattern: str, fmt: str) -> Column:
 
 
 def parse_reading_time(text: Column) -> Column:
-    """Reading time text to TIMESTAMP, NULL for anything not in the accepted form or not a real date."""
-    return _strict_time(text, READING_TIME_RE, READING_TIME_FORMAT)
+    """Reading time text to TIMESTAMP, NULL for anything not in the accepted form or not a real date.
+
+    The fixed-width pattern rejects ISO ``T`` text, epoch digits, words and
+    longer fractions; the shape check in front of it (length, a space at
+    position 11, a leading digit) keeps it from reading a wider year and
+    settles most rows without the regular expression.
+    """
+    shaped = (
+        F.length(text).isin(19, 21, 22, 23)
+        & (F.substring(text, 11, 1) == " ")
+        & (F.substring(text, 5, 1) == "-")
+    )
+    return F.when(
+        shaped & F.substring(text, 1, 4).rlike(r"^\d{4}$"), F.try_to_timestamp(text, F.lit(READING_TIME_FORMAT))
+    )
 
 
 def parse_cell_time(text: Column) -> Column:
@@ -53,7 +66,10 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+# White space removed around message keys: space, tab, line breaks, form feed, no-break space.
+KEY_SPACE = " \t\n\r\f\u00a0"
+
+
 def trimmed_site(key: Column) -> Column:
     """Site code from a message key: surrounding white space removed, blank or NULL gives NULL."""
-    stripped = F.regexp_replace(key, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
-    return F.when(F.length(stripped) > 0, stripped)
+    return F.nullif(F.btrim(key, F.lit(KEY_SPACE)), F.lit(""))

@@ -60,10 +60,15 @@ def merge_partials(partials: DataFrame, keys: tuple[str, ...] = ("site",)) -> Da
     )
 
 
-def finish_partials(partials: DataFrame, keys: tuple[str, ...] = ("site",), rules=registry.RULES) -> DataFrame:
+def finish_partials(
+    partials: DataFrame,
+    keys: tuple[str, ...] = ("site",),
+    rules=registry.RULES,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Daily rows from partial state: the sensor's rule applied to its sum, count and maximum."""
     value = rule_value(F.col("m_name"), F.col("total"), F.col("n"), F.col("highest"), rules)
-    return partials.select(*keys, "m_name", "day", "the_timestamp", value.alias("window_daily_values"))
+    return partials.select(*keys, "m_name", "day", "the_timestamp", value.alias("window_daily_values"), *keep)
 
 
 def daily_rollup(

@@ -50,16 +50,36 @@ PARSED_COLUMNS = (
 )
 
 
+def _parsed_once(value: Column, schema: str) -> Column:
+    """``from_json`` of the value as a struct column ``j``, evaluated once per message.
+
+    The struct is produced by a generator over a one-element array. The
+    generator is a barrier for the optimizer: filters and projections on the
+    parsed fields stay above it, so the JSON text is not parsed again inside
+    every pushed-down filter and every derived column.
+    """
+    return F.inline_outer(F.array(F.struct(F.from_json(value, schema, _JSON_OPTIONS).alias("j"))))
+
+
+def _once(*cols: Column) -> Column:
+    """Columns computed once per row behind a generator barrier, so later expressions do not re-inline them."""
+    return F.inline_outer(F.array(F.struct(*cols)))
+
+
+def name_is_string(value: Column) -> Column:
+    """Whether the message's m_name is a JSON string; the common spellings are found without a regex."""
+    return (
+        value.contains('"m_name": "')
+        | value.contains('"m_name":"')
+        | value.rlike(_NAME_IS_STRING)
+    )
+
+
 def _reason(value: Column, j: Column, ts: Column) -> Column:
     """First quarantine reason of a parsed reading message, NULL when it is a good reading."""
     failed = j[_CORRUPT].isNotNull()
     # A syntax error leaves every field NULL; a value of the wrong type keeps the other fields.
-    bad_json = (
-        value.isNull()
-        | j.isNull()
-        | j["m_name"].isNull()
-        | ~value.rlike(_NAME_IS_STRING)
-    )
+    bad_json = value.isNull() | j.isNull() | j["m_name"].isNull() | ~name_is_string(value)
     return (
         F.when(bad_json, F.lit("bad_json"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
@@ -79,27 +99,35 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     carried = [c for c in RECORD_KEY if c in messages.columns]
     arrival = [F.col("timestamp").alias("arrival")] if "timestamp" in messages.columns else []
     value = F.col("value")
-    j = F.from_json(value, READING_SCHEMA, _JSON_OPTIONS)
     parsed = messages.select(
         *carried,
         trimmed_site(F.col("key")).alias("site"),
         value.alias("raw"),
         *arrival,
-        j.alias("j"),
+        _parsed_once(value, READING_SCHEMA),
+    )
+    checked = parsed.select(
+        *carried,
+        "site",
+        "raw",
+        *(["arrival"] if arrival else []),
+        "j",
+        _once(
+            parse_reading_time(F.col("j.m_timestamp")).alias("ts"),
+            _reason(F.col("raw"), F.col("j"), parse_reading_time(F.col("j.m_timestamp"))).alias("reason"),
+        ),
     )
-    ts = parse_reading_time(F.col("j.m_timestamp"))
-    reason = _reason(F.col("raw"), F.col("j"), ts)
-    corrupt = reason.isNotNull()
-    return parsed.select(
+    corrupt = F.col("reason").isNotNull()
+    return checked.select(
         *carried,
         "site",
         F.when(~corrupt, F.col("j.m_name")).alias("m_name"),
         F.when(~corrupt, F.col("j.m_value")).alias("m_value"),
-        F.when(~corrupt, ts).alias("m_timestamp"),
+        F.when(~corrupt, F.col("ts")).alias("m_timestamp"),
         *(["arrival"] if arrival else []),
         corrupt.alias("is_corrupt"),
         F.when(corrupt, F.col("raw")).alias("raw"),
-        reason.alias("reason"),
+        "reason",
     )
 
 
@@ -151,7 +179,7 @@ def quarantine(*topics: DataFrame) -> DataFrame:
             "offset",
             "key",
             "value",
-            F.from_json(F.col("value"), READING_SCHEMA, _JSON_OPTIONS).alias("j"),
+            _parsed_once(F.col("value"), READING_SCHEMA),
         )
         ts = parse_reading_time(F.col("j.m_timestamp"))
         reason = F.coalesce(
@@ -173,7 +201,6 @@ def parse_daily(messages: DataFrame) -> DataFrame:
     UTC midnight of ``the_timestamp``. Replays at new offsets stay separate.
     """
     value = F.col("value")
-    j = F.from_json(value, DAILY_SCHEMA, _JSON_OPTIONS)
     parsed = messages.select(
         "topic",
         "partition",
@@ -181,7 +208,7 @@ def parse_daily(messages: DataFrame) -> DataFrame:
         trimmed_site(F.col("key")).alias("site"),
         value.alias("value"),
         F.col("timestamp").alias("arrival"),
-        j.alias("j"),
+        _parsed_once(value, DAILY_SCHEMA),
     )
     ts = parse_reading_time(F.col("j.the_timestamp"))
     corrupt = (
@@ -189,7 +216,7 @@ def parse_daily(messages: DataFrame) -> DataFrame:
         | F.col("j").isNull()
         | F.col(f"j.{_CORRUPT}").isNotNull()
         | F.col("j.m_name").isNull()
-        | ~F.col("value").rlike(_NAME_IS_STRING)
+        | ~name_is_string(F.col("value"))
         | ts.isNull()
         | F.col("j.window_daily_values").isNull()
     )

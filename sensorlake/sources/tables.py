@@ -31,9 +31,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+RECORD_KEY = ("topic", "partition", "offset")
+
+
+def spread_records(df: DataFrame) -> DataFrame:
+    """Hash a scan with fewer splits than the session's parallelism by record key.
+
+    A large table is read in many splits and needs nothing here. A table that
+    arrives as one big row group would otherwise be parsed by a single task;
+    hashing it by (topic, partition, offset) spreads the parsing over every
+    core, and the record de-duplication that follows reuses this partitioning
+    instead of shuffling again.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *RECORD_KEY)
+
+
 def messages(spark: SparkSession, folder: str, name: str = SENSOR_MESSAGES) -> DataFrame:
-    """A topic dump with the message columns."""
-    return read_table(spark, folder, name).select(*MESSAGE_COLUMNS)
+    """A topic dump with the message columns, spread over the cluster's cores."""
+    return spread_records(read_table(spark, folder, name).select(*MESSAGE_COLUMNS))
 
 
 def message_schema(spark: SparkSession, folder: str, name: str = SENSOR_MESSAGES):

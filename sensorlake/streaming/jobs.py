@@ -40,7 +40,8 @@ from sensorlake.sources import store
 
 DAY_WINDOW = "1 day"
 DAILY_STATE_SCHEMA = (
-    "site STRING, m_name STRING, day TIMESTAMP, the_timestamp TIMESTAMP, window_daily_values DOUBLE, batch_id INT"
+    "site STRING, m_name STRING, day TIMESTAMP, the_timestamp TIMESTAMP, window_daily_values DOUBLE, n BIGINT, "
+    "batch_id INT"
 )
 
 
@@ -121,13 +122,13 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
     one per sensor and day, and the aggregate and balance series upserted.
     """
     registered = windows.where(F.col("m_name").isin(list(registry.SENSORS)) & (F.col("n") > 0))
-    daily_rows = finish_partials(registered)
+    daily_rows = finish_partials(registered, keep=("n",))
     daily_rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(f"{root}/daily")
     state = read_daily_state(spark, root)
     touched = state.where(F.col("batch_id") == batch_id).select("site").distinct()
-    daily = state.join(touched, "site", "left_semi").drop("batch_id")
+    daily = state.join(touched, "site", "left_semi").drop("batch_id", "n")
     points = routing.daily_series(daily).select(*common.STORE_COLUMNS).unionByName(
         routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS)
     )
