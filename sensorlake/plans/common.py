@@ -22,6 +22,7 @@ from sensorlake.sources import messages as msg
 from sensorlake.sources import tables
 
 STORE_COLUMNS = ("site", "series", "name", "ts", "value")
+STORE_SCHEMA = "site STRING, series STRING, name STRING, ts TIMESTAMP, value DOUBLE"
 
 
 def main_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,19 +50,60 @@ def late_points(late_readings: DataFrame) -> DataFrame:
     return latest_versions(routing.late_series(late_readings))
 
 
-def store_points(readings: DataFrame, late_readings: DataFrame) -> DataFrame:
-    """The whole series store computed from readings and late readings: raw, daily, balance and late points."""
-    daily = daily_rollup(readings)
-    raw = raw_points(readings).select(*STORE_COLUMNS)
-    aggr = routing.daily_series(daily).select(*STORE_COLUMNS)
-    balance = routing.balance_series(bal.balance_report(daily)).select(*STORE_COLUMNS)
-    late = late_points(late_readings).select(*STORE_COLUMNS)
-    return raw.unionByName(aggr).unionByName(balance).unionByName(late)
-
-
-def store_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The series store of a folder's main and late topics, as a DataFrame (nothing written)."""
-    return store_points(msg.readings(main_messages(spark, folder)), msg.readings(late_messages(spark, folder)))
+def store_from_messages(main: DataFrame, late: DataFrame, series: tuple[str, ...] | None = None) -> DataFrame:
+    """Store points computed from the main and late topics, only for the named series (all by default).
+
+    A job that serves a few series computes only the branches they come
+    from, and filters sensor names before the record de-duplication so the
+    shuffle carries only the readings those series need. The daily rows of
+    the aggregate and balance branches come from one DataFrame, so Spark
+    reuses their de-duplicating exchange.
+    """
+    wanted = None if series is None else set(series)
+
+    def chosen(names):
+        return tuple(n for n in names if wanted is None or n in wanted)
+
+    parts = []
+    raw_names = tuple(s for s in registry.SENSORS if wanted is None or s + registry.RAW_SUFFIX in wanted)
+    if raw_names:
+        parts.append(raw_points(msg.readings(main, names=raw_names)).select(*STORE_COLUMNS))
+    aggr_names = tuple(s for s in registry.aggr_sensors() if wanted is None or s + registry.AGGR_SUFFIX in wanted)
+    balance_names = chosen(registry.BALANCE_SERIES)
+    if aggr_names or balance_names:
+        # Every registered sensor decides which days the balance has, so it needs them all.
+        names = registry.SENSORS if balance_names else aggr_names
+        daily = daily_rollup(msg.readings(main, names=names), sensors=names)
+        if aggr_names:
+            aggr = routing.daily_series(daily.where(F.col("m_name").isin(list(aggr_names))))
+            parts.append(aggr.select(*STORE_COLUMNS))
+        if balance_names:
+            balance = routing.balance_series(bal.balance_report(daily))
+            parts.append(balance.where(F.col("series").isin(list(balance_names))).select(*STORE_COLUMNS))
+    late_names = chosen((registry.LATE_PROCESSED, registry.LATE_REJECTED))
+    if late_names:
+        late_pts = late_points(msg.readings(late))
+        if len(late_names) < 2:
+            late_pts = late_pts.where(F.col("series").isin(list(late_names)))
+        parts.append(late_pts.select(*STORE_COLUMNS))
+    if not parts:
+        return main.sparkSession.createDataFrame([], STORE_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def store_sites(main: DataFrame, late: DataFrame) -> DataFrame:
+    """Sites the store holds points for: every site with a registered reading or a late reading."""
+    raw_sites = msg.readings(main, names=registry.SENSORS).select("site")
+    late_sites = msg.readings(late).select("site")
+    return raw_sites.unionByName(late_sites).distinct()
+
+
+def store_from_tables(spark: SparkSession, folder: str, series: tuple[str, ...] | None = None) -> DataFrame:
+    """The series store of a folder's main and late topics as a DataFrame (nothing written); optionally some series."""
+    return store_from_messages(main_messages(spark, folder), late_messages(spark, folder), series)
 
 
 def kept_daily_rows(daily_msgs: DataFrame) -> DataFrame:
