@@ -66,11 +66,9 @@ def as_store_rows(points: DataFrame) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, mode: str) -> None:
-    # Range partitioning on (series, month, site, ts) spreads a busy series over many tasks
-    # while keeping each task's output to few files, sorted for range reads.
-    ordered = rows.repartitionByRange("series", "month", "site", "ts").sortWithinPartitions(
-        "series", "month", "site", "ts"
-    )
+    # Rebalancing on the partition columns gives each task few output directories; adaptive
+    # execution splits a busy series-month over several tasks instead of one, without a sampling pass.
+    ordered = rows.hint("rebalance", "series", "month").sortWithinPartitions("series", "month", "site", "ts")
     (
         ordered.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
