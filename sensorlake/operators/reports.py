@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake import registry
-from sensorlake.functions.timefmt import day_start, trimmed_site
+from sensorlake.functions.timefmt import day_start
 from sensorlake.sources.messages import RECORD_KEY
 
 
@@ -26,17 +26,36 @@ def unknown_sensors(readings: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(messages: DataFrame) -> DataFrame:
-    """Per site: table rows and distinct records; copies are rows beyond the first of each record.
+def duplicates(parsed: DataFrame) -> DataFrame:
+    """Repeated deliveries and conflicting versions per site, from parsed messages with copies still in.
 
-    Counting distinct records is a two-level aggregate (per record, then per
-    site), so no site's messages meet in one task before the per-record step.
+    One aggregate per record (topic, partition, offset) counts its copies
+    and keeps its parsed fields; it shuffles on the record key, which no site
+    can skew. Everything after works on one row per record or less.
     """
-    keyed = messages.select(trimmed_site(F.col("key")).alias("site"), *RECORD_KEY).where(F.col("site").isNotNull())
-    per_record = keyed.groupBy("site", *RECORD_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    return per_record.groupBy("site").agg(
+    per_record = parsed.where(F.col("site").isNotNull()).groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("site").alias("site"),
+        F.first("is_corrupt").alias("is_corrupt"),
+        F.first("m_name").alias("m_name"),
+        F.first("m_timestamp").alias("m_timestamp"),
+        F.first("m_value").alias("m_value"),
+    )
+    deliveries = per_record.groupBy("site").agg(
         F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("records")
     ).withColumn("copies", F.col("rows") - F.col("records"))
+    versions = version_counts(per_record.where(~F.col("is_corrupt")))
+    joined = deliveries.join(versions, "site", "left")
+    return joined.select(
+        "site",
+        "rows",
+        "records",
+        "copies",
+        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        F.coalesce(F.col("reading_keys"), F.lit(0)).cast("bigint").alias("reading_keys"),
+        F.coalesce(F.col("extra_versions"), F.lit(0)).cast("bigint").alias("extra_versions"),
+        F.coalesce(F.col("conflicting_keys"), F.lit(0)).cast("bigint").alias("conflicting_keys"),
+    )
 
 
 def version_counts(readings: DataFrame) -> DataFrame:
@@ -54,23 +73,6 @@ def version_counts(readings: DataFrame) -> DataFrame:
     ).withColumn("extra_versions", F.col("readings") - F.col("reading_keys"))
 
 
-def duplicates(messages: DataFrame, readings: DataFrame) -> DataFrame:
-    """Repeated deliveries and conflicting versions per site."""
-    deliveries = delivery_counts(messages)
-    versions = version_counts(readings)
-    joined = deliveries.join(versions, "site", "left")
-    return joined.select(
-        "site",
-        "rows",
-        "records",
-        "copies",
-        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
-        F.coalesce(F.col("reading_keys"), F.lit(0)).cast("bigint").alias("reading_keys"),
-        F.coalesce(F.col("extra_versions"), F.lit(0)).cast("bigint").alias("extra_versions"),
-        F.coalesce(F.col("conflicting_keys"), F.lit(0)).cast("bigint").alias("conflicting_keys"),
-    )
-
-
 def lag_profile(classified: DataFrame) -> DataFrame:
     """Per site and UTC day of event time: readings, counts per verdict and the greatest age."""
     def count_of(v: str):

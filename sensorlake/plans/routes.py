@@ -61,5 +61,4 @@ def unknown_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated deliveries and conflicting versions of readings per site."""
-    messages = common.main_messages(spark, folder)
-    return reports.duplicates(messages, msg.readings(messages))
+    return reports.duplicates(msg.parse_readings(common.main_messages(spark, folder)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sensorlake import registry
 from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
-from sensorlake.operators.rollup import daily_partials, finish_partials, merge_partials
+from sensorlake.operators.rollup import daily_partials, daily_rollup, finish_partials, merge_partials
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import common
 from sensorlake.plans.rollups import daily_all_sensors
@@ -104,12 +104,39 @@ def merge_batch(
     store.upsert(spark, points, store_path, replace=True)
 
 
+def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, root: str) -> DataFrame:
+    """Build the whole series store under ``root`` from the main and late topics in one batch.
+
+    The main topic is parsed and de-duplicated once and written as a readings
+    table (corrupt messages go to ``root/quarantine``); the raw, aggregate
+    and balance series are all computed from that table, so the JSON text,
+    the costliest part of the work, is read once however many series use it.
+    """
+    use_utc(spark)
+    parsed = msg.parse_readings(main_msgs)
+    parsed.where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/quarantine")
+    good = parsed.where(~F.col("is_corrupt") & F.col("site").isNotNull() & F.col("m_name").isin(list(registry.SENSORS)))
+    msg.distinct_records(good).select(
+        "topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"
+    ).write.mode("overwrite").parquet(f"{root}/readings")
+    readings = spark.read.parquet(f"{root}/readings")
+    daily = daily_rollup(readings)
+    points = (
+        common.raw_points(readings).select(*common.STORE_COLUMNS)
+        .unionByName(routing.daily_series(daily).select(*common.STORE_COLUMNS))
+        .unionByName(routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS))
+        .unionByName(common.late_points(msg.readings(late_msgs)).select(*common.STORE_COLUMNS))
+    )
+    store.write_store(points, f"{root}/store")
+    return store.read_store(spark, f"{root}/store")
+
+
 def series_store_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole series store for all sites in one batch from the main and late topics."""
-    path = f"{run_dir(spark, 'backfill')}/store"
-    points = common.store_from_tables(spark, folder)
-    store.write_store(points, path)
-    return store.read_store(spark, path)
+    root = run_dir(spark, "backfill")
+    return backfill(spark, common.main_messages(spark, folder), common.late_messages(spark, folder), root)
 
 
 def incremental_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
