@@ -76,8 +76,8 @@ def test_upsert_leaves_other_series_alone(spark):
 
 
 def test_ordered_numbering_matches_brute_force(spark):
-    # One busy series spread over many tasks, and a few small ones.
-    rows = [("gw-big", "TH1_raw", "TH1", T0 + timedelta(minutes=i), float(i)) for i in range(500)]
+    # One busy series spread over many days and tasks, and a few small ones.
+    rows = [("gw-big", "TH1_raw", "TH1", T0 + timedelta(minutes=37 * i), float(i)) for i in range(500)]
     rows += [(f"gw-{k}", "W1_raw", "W1", T0 + timedelta(hours=i), float(k * i)) for k in range(4) for i in range(7)]
     df = spark.createDataFrame(rows, "site STRING, series STRING, name STRING, ts TIMESTAMP, value DOUBLE").repartition(7)
     got = {(r["site"], r["series"], r["ts"]): r["rn"] for r in serving.ordered(df).collect()}
