@@ -29,48 +29,45 @@ def unknown_sensors(readings: DataFrame) -> DataFrame:
 def duplicates(parsed: DataFrame) -> DataFrame:
     """Repeated deliveries and conflicting versions per site, from parsed messages with copies still in.
 
-    One aggregate per record (topic, partition, offset) counts its copies
-    and keeps its parsed fields; it shuffles on the record key, which no site
-    can skew. Everything after works on one row per record or less.
+    One chain of aggregates: per record (topic, partition, offset), counting
+    its copies; per site, sensor name and time, counting versions and
+    comparing values; per site. The first shuffles on the record key, which
+    no site can skew; the others carry partial aggregates. Corrupt records
+    have no name or time, so they form their own key per site and count only
+    as rows and records.
     """
     per_record = parsed.where(F.col("site").isNotNull()).groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.first("site").alias("site"),
-        F.first("is_corrupt").alias("is_corrupt"),
         F.first("m_name").alias("m_name"),
         F.first("m_timestamp").alias("m_timestamp"),
         F.first("m_value").alias("m_value"),
     )
-    deliveries = per_record.groupBy("site").agg(
-        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("records")
-    ).withColumn("copies", F.col("rows") - F.col("records"))
-    versions = version_counts(per_record.where(~F.col("is_corrupt")))
-    joined = deliveries.join(versions, "site", "left")
-    return joined.select(
-        "site",
-        "rows",
-        "records",
-        "copies",
-        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
-        F.coalesce(F.col("reading_keys"), F.lit(0)).cast("bigint").alias("reading_keys"),
-        F.coalesce(F.col("extra_versions"), F.lit(0)).cast("bigint").alias("extra_versions"),
-        F.coalesce(F.col("conflicting_keys"), F.lit(0)).cast("bigint").alias("conflicting_keys"),
-    )
-
-
-def version_counts(readings: DataFrame) -> DataFrame:
-    """Per site: readings, distinct (m_name, m_timestamp) keys, extra versions and keys with conflicting values."""
-    per_key = readings.groupBy("site", "m_name", "m_timestamp").agg(
-        F.count(F.lit(1)).alias("_versions"),
+    per_key = per_record.groupBy("site", "m_name", "m_timestamp").agg(
+        F.sum("_rows").alias("_rows"),
+        F.count(F.lit(1)).alias("_records"),
         F.min("m_value").alias("_low"),
         F.max("m_value").alias("_high"),
     )
-    return per_key.groupBy("site").agg(
-        F.sum("_versions").alias("readings"),
-        F.count(F.lit(1)).alias("reading_keys"),
+    is_reading = F.col("m_name").isNotNull()
+    per_site = per_key.groupBy("site").agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_records").alias("records"),
+        F.sum(F.when(is_reading, F.col("_records")).otherwise(0)).alias("readings"),
+        F.sum(F.when(is_reading, 1).otherwise(0)).alias("reading_keys"),
         # Two or more distinct non-NULL values exactly when the least and greatest differ.
-        F.sum(F.when(F.col("_low") != F.col("_high"), 1).otherwise(0)).alias("conflicting_keys"),
-    ).withColumn("extra_versions", F.col("readings") - F.col("reading_keys"))
+        F.sum(F.when(is_reading & (F.col("_low") != F.col("_high")), 1).otherwise(0)).alias("conflicting_keys"),
+    )
+    return per_site.select(
+        "site",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("records").cast("bigint").alias("records"),
+        (F.col("rows") - F.col("records")).cast("bigint").alias("copies"),
+        F.col("readings").cast("bigint").alias("readings"),
+        F.col("reading_keys").cast("bigint").alias("reading_keys"),
+        (F.col("readings") - F.col("reading_keys")).cast("bigint").alias("extra_versions"),
+        F.col("conflicting_keys").cast("bigint").alias("conflicting_keys"),
+    )
 
 
 def lag_profile(classified: DataFrame) -> DataFrame:
