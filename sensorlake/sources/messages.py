@@ -143,10 +143,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def readings(messages: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
     """Good readings of known sites, one per record; optionally only the given sensor names (exact match)."""
-    parsed = parse_readings(messages).where(~F.col("is_corrupt") & F.col("site").isNotNull())
+    return readings_of(parse_readings(messages), names)
+
+
+def readings_of(parsed: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
+    """Good readings of known sites from already parsed messages, one per record."""
+    good = parsed.where(~F.col("is_corrupt") & F.col("site").isNotNull())
     if names is not None:
-        parsed = parsed.where(F.col("m_name").isin(list(names)))
-    return distinct_records(parsed).select(
+        good = good.where(F.col("m_name").isin(list(names)))
+    return distinct_records(good).select(
         "topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"
     )
 

@@ -106,7 +106,15 @@ def upsert(spark: SparkSession, points: DataFrame, path: str, replace: bool = Fa
     replaying an older batch changes nothing. With ``replace=True``
     (recomputed daily and balance series) the new points replace stored ones.
     """
-    new = as_store_rows(points).withColumn("_new", F.lit(1 if replace else 0))
+    # The update is used to find the touched partitions and again in the merge: compute it once.
+    new = as_store_rows(points).withColumn("_new", F.lit(1 if replace else 0)).persist()
+    try:
+        _merge(spark, new, path)
+    finally:
+        new.unpersist()
+
+
+def _merge(spark: SparkSession, new: DataFrame, path: str) -> None:
     if not _exists(spark, path):
         first = latest_versions(new, ("site", "series", "ts"), ("_new",) + ORDER_COLUMNS, ("name", "value", "month"))
         _write(first.select(*[f.name for f in STORE_SCHEMA.fields]), path, "overwrite")

@@ -67,19 +67,27 @@ def _batch_quarantine(parsed: DataFrame, root: str, batch_id: int) -> None:
 
 
 def raw_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    """One micro-batch of the raw branch: quarantine bad messages, upsert registered readings."""
-    parsed = msg.parse_readings(batch)
-    _batch_quarantine(parsed, root, batch_id)
-    r = msg.readings(batch, names=registry.SENSORS)
-    store.upsert(spark, routing.raw_series(r), f"{root}/store")
+    """One micro-batch of the raw branch: quarantine bad messages, upsert registered readings.
+
+    The batch is parsed once and kept for the two writes that use it.
+    """
+    parsed = msg.parse_readings(batch).persist()
+    try:
+        _batch_quarantine(parsed, root, batch_id)
+        r = msg.readings_of(parsed, names=registry.SENSORS)
+        store.upsert(spark, routing.raw_series(r), f"{root}/store")
+    finally:
+        parsed.unpersist()
 
 
 def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
     """One micro-batch of the late channel: quarantine bad messages, file and upsert the late readings."""
-    parsed = msg.parse_readings(batch)
-    _batch_quarantine(parsed, f"{root}/late", batch_id)
-    late = msg.readings(batch)
-    store.upsert(spark, routing.late_series(late), f"{root}/store")
+    parsed = msg.parse_readings(batch).persist()
+    try:
+        _batch_quarantine(parsed, f"{root}/late", batch_id)
+        store.upsert(spark, routing.late_series(msg.readings_of(parsed)), f"{root}/store")
+    finally:
+        parsed.unpersist()
 
 
 def watermarked(readings: DataFrame, delay: str = "0 seconds") -> DataFrame:
