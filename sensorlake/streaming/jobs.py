@@ -36,7 +36,7 @@ from sensorlake.operators.rollup import finish_partials
 from sensorlake.plans import common
 from sensorlake.session import use_utc
 from sensorlake.sources import messages as msg
-from sensorlake.sources import store
+from sensorlake.sources import store, tables
 
 DAY_WINDOW = "1 day"
 DAILY_STATE_SCHEMA = (
@@ -71,7 +71,7 @@ def raw_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -
 
     The batch is parsed once and kept for the two writes that use it.
     """
-    parsed = msg.parse_readings(batch).persist()
+    parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, root, batch_id)
         r = msg.readings_of(parsed, names=registry.SENSORS)
@@ -82,7 +82,7 @@ def raw_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -
 
 def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
     """One micro-batch of the late channel: quarantine bad messages, file and upsert the late readings."""
-    parsed = msg.parse_readings(batch).persist()
+    parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, f"{root}/late", batch_id)
         store.upsert(spark, routing.late_series(msg.readings_of(parsed)), f"{root}/store")
