@@ -17,7 +17,7 @@ from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
-from sensorlake.session import use_utc
+from sensorlake.session import shared_dir, use_utc
 from sensorlake.sources import messages as msg
 from sensorlake.sources import tables
 
@@ -66,14 +66,27 @@ def store_from_messages(main: DataFrame, late: DataFrame, series: tuple[str, ...
 
     parts = []
     raw_names = tuple(s for s in registry.SENSORS if wanted is None or s + registry.RAW_SUFFIX in wanted)
-    if raw_names:
-        parts.append(raw_points(msg.readings(main, names=raw_names)).select(*STORE_COLUMNS))
     aggr_names = tuple(s for s in registry.aggr_sensors() if wanted is None or s + registry.AGGR_SUFFIX in wanted)
     balance_names = chosen(registry.BALANCE_SERIES)
+    # Every registered sensor decides which days the balance has, so it needs them all.
+    daily_names = registry.SENSORS if balance_names else aggr_names
+
+    def readings_for(names):
+        return msg.readings(main, names=names)
+
+    if raw_names and daily_names:
+        # Both branches read the topic: parse and de-duplicate it once, into the shared checkpoint folder.
+        shared_dir(main.sparkSession)
+        parsed_once = msg.readings(main, names=tuple(sorted(set(raw_names) | set(daily_names)))).checkpoint(eager=True)
+
+        def readings_for(names):
+            return parsed_once.where(F.col("m_name").isin(list(names)))
+
+    if raw_names:
+        parts.append(raw_points(readings_for(raw_names)).select(*STORE_COLUMNS))
     if aggr_names or balance_names:
-        # Every registered sensor decides which days the balance has, so it needs them all.
-        names = registry.SENSORS if balance_names else aggr_names
-        daily = daily_rollup(msg.readings(main, names=names), sensors=names)
+        names = daily_names
+        daily = daily_rollup(readings_for(names), sensors=names)
         if aggr_names:
             aggr = routing.daily_series(daily.where(F.col("m_name").isin(list(aggr_names))))
             parts.append(aggr.select(*STORE_COLUMNS))
