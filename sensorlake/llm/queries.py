@@ -11,6 +11,7 @@ from sensorlake.llm.common import WORD
 from sensorlake.llm.exact_dedup import exact_groups
 from sensorlake.llm.mixing import cycling_weights, mix
 from sensorlake.llm.packing import pack_documents
+from sensorlake.llm.passages import remove_repeated_passages
 from sensorlake.llm.url_rules import judge_urls
 from sensorlake.llm.vector_search import nearest
 
@@ -59,3 +60,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest(table(spark, folder, "embeddings"), lambda i: i % 50 == 0, vector_col="embedding")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document has."""
+    return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
