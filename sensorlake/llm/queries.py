@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import WORD
 from sensorlake.llm.exact_dedup import exact_groups
 from sensorlake.llm.mixing import cycling_weights, mix
+from sensorlake.llm.ngram_join import near_duplicates
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.passages import remove_repeated_passages
 from sensorlake.llm.url_rules import judge_urls
@@ -65,3 +66,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier document has."""
     return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 75% of their five-word shingles in common."""
+    return near_duplicates(table(spark, folder, "documents"))
