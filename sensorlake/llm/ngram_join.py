@@ -6,9 +6,9 @@ n-gram. N-grams of one document only can't add to any overlap, which leaves most
 without a possible partner. The others meet by their rarest n-grams (prefix filter). The overlap of two documents is counted
 in each fragment separately and summed for the pair.
 
-Groups of thousands of near copies would make millions of pairs. Each n-gram's documents are therefore first compared with
-one of them, the hub. Only documents that are then still in different components are compared
-with each other, unless their distances to the hub differ too much for a link (the triangle inequality holds for Jaccard distances).
+Groups of thousands of near copies would make millions of pairs. Each document is therefore first compared with one
+other, a hub that it shares a rare n-gram with, a few times over. Only documents that share a rare n-gram and are then still in different
+components are compared with each other, unless what each has in common with the hub rules out a link.
 No link that could join two components is left out.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import saved
@@ -28,7 +28,9 @@ from sensorlake.llm.hashing import Texts, chunks, mixed, span_hashes, windows, w
 #: N-grams in a fragment, about; their 32-bit values and 64 fragments or more tell them apart.
 FRAGMENT = 1 << 21
 #: Ranges of fragments in which overlaps are counted.
-RANGES = 8
+RANGES = 2
+#: How often documents are compared with a hub before the rest are compared with each other.
+HUB_ROUNDS = 3
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +116,11 @@ def overlaps(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return partial.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
 
 
-def _distance(common: Column, na: Column, nb: Column) -> Column:
-    return 1 - common / (na + nb - common)
+def _rooted(sets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``sets`` with the root of each one's component so far, at first the set itself."""
+    if roots is None:
+        return sets.withColumn("root", F.col("set"))
+    return sets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -139,33 +144,49 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     shared = saved(shared, "shared-shingles")
     # The rarest shingles of a set, as many as must hold one of any partner's; those of one document only come first.
     rarest = F.slice(F.array_sort("items"), F.lit(1), (F.size("items") - least(F.col("n")) + 1).cast("int"))
-    posts = saved(shared.select("set", "n", F.explode(rarest).alias("_i")).select("set", "n", F.col("_i.key").alias("key")), "rare-shingles")
+    # An original has more widespread shingles than its edited copies, so it is the better hub.
+    spread = F.aggregate("items", F.lit(0.0), lambda sum, i: sum + F.log2(i["df"])) / F.col("n")
+    posts = saved(shared.select("set", "n", F.size("items").alias("shared"), spread.alias("spread"), F.explode(rarest).alias("_i")).select("set", "n", "shared", "spread", F.col("_i.key").alias("key")), "rare-shingles")
     part = F.shiftright("_i.key", 32 + bits - (RANGES.bit_length() - 1))
     parts = saved(shared.select("set", F.explode("items").alias("_i")).groupBy("set", part.alias("range")).agg(F.collect_list("_i.key").alias("keys")), "shingle-ranges")
-    fits = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
     linked = F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent
-
-    hubs = posts.groupBy("key").agg(F.min(F.struct(F.xxhash64("set").alias("h"), F.col("set").alias("a"), F.col("n").alias("na"))).alias("_hub"), F.count(F.lit(1)).alias("_docs")).filter("_docs > 1").select("key", "_hub.a", "_hub.na")
-    pairs = posts.join(hubs, "key").filter("set != a").select("a", "na", F.col("set").alias("b"), F.col("n").alias("nb")).distinct()
-    to_hub = saved(overlaps(pairs, parts).withColumn("d", _distance(F.col("common"), F.col("na"), F.col("nb"))), "hub-overlaps")
-    links = to_hub.filter(linked).select("a", "b")
-    roots = components(links)
-
-    # Rare shingles whose documents are still in different components, with each one's distance to the hub.
-    placed = posts.join(hubs.select("key", "a"), "key").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    links, roots, measured = None, None, None
+    for _ in range(HUB_ROUNDS):
+        # Sets that no hub has taken yet meet the most widespread one of their own.
+        alone = posts if roots is None else posts.join(roots.select(F.col("node").alias("set")), "set", "left_anti")
+        hub = F.min(F.struct((-F.col("spread")).alias("h"), F.col("set").alias("a"), F.col("n").alias("na")))
+        hubs = alone.groupBy("key").agg(hub.alias("_hub"), F.count(F.lit(1)).alias("_docs")).filter("_docs > 1").select("key", "_hub")
+        chosen = alone.join(hubs, "key").filter("set != _hub.a").groupBy("set", "n").agg(F.min("_hub").alias("_hub"))
+        now = saved(overlaps(chosen.select("_hub.a", "_hub.na", F.col("set").alias("b"), F.col("n").alias("nb")), parts), "hub-overlaps")
+        measured = now if measured is None else measured.unionByName(now)
+        found = now.filter(linked).select("a", "b")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
+    nearest = F.max(F.struct((F.col("common") / (F.col("na") + F.col("nb"))).alias("by"), F.col("a").alias("hub"), "common"))
+    first = measured.groupBy(F.col("b").alias("set")).agg(nearest.alias("_h")).select("set", "_h.hub", F.col("_h.common").alias("with_hub"))
+
+    # Rare shingles whose documents are still in different components. Every pair across components has a side outside the largest one.
+    placed = _rooted(posts, roots)
     open_keys = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("m")).groupBy("key").agg(F.count(F.lit(1)).alias("roots"), F.max(F.struct("m", "root")).alias("_most")).filter("roots > 1").select("key", F.col("_most.root").alias("most"))
-    members = placed.join(open_keys, "key").filter("set != a").join(to_hub.select("a", F.col("b").alias("set"), "d"), ["a", "set"])
-    members = saved(members.select("key", "set", "n", "root", "most", "d"), "open-members")
-    # Every pair across components has a side outside the largest one.
-    one = members.filter("root != most").select("key", F.col("set").alias("a"), F.col("n").alias("na"), F.col("root").alias("_ra"), F.col("d").alias("_da"))
-    other = members.select("key", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("root").alias("_rb"), F.col("d").alias("_db"))
-    near = (F.abs(F.col("_da") - F.col("_db")) <= 1 - percent / 100 + 1e-9) & (F.col("_ra") != F.col("_rb")) & fits(F.col("na"), F.col("nb"))
-    rest = one.join(other, "key").filter(near).select(F.least("a", "b").alias("a"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
+    members = placed.join(open_keys, "key").join(first, "set", "left").withColumns({"hub": F.coalesce("hub", "set"), "with_hub": F.coalesce("with_hub", F.col("shared").cast("long"))})
+    members = saved(members, "open-members")
+    side = lambda x: [F.col("set").alias(x), F.col("n").alias(f"n{x}"), F.col("shared").alias(f"s{x}"), F.col("root").alias(f"r{x}"), F.col("hub").alias(f"h{x}"), F.col("with_hub").alias(f"w{x}")]
+    # Two sets have at most the shingles in common that other sets have too; within a common hub and outside it, at most the lesser number.
+    split = F.least("wa", "wb") + F.least(F.col("sa") - F.col("wa"), F.col("sb") - F.col("wb"))
+    top = F.when(F.col("ha") == F.col("hb"), split).otherwise(F.least("sa", "sb"))
+    possible = top * 100 >= (F.col("na") + F.col("nb") - top) * percent
+    across = members.filter("root != most").select("key", *side("a")).join(members.select("key", *side("b")), "key").filter((F.col("ra") != F.col("rb")) & possible)
+    ends = [F.struct(F.col(x).alias("set"), F.col(f"n{x}").alias("n")) for x in "ab"]
+    rest = across.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct().select(F.col("x.set").alias("a"), F.col("x.n").alias("na"), F.col("y.set").alias("b"), F.col("y.n").alias("nb"))
     more = saved(overlaps(rest, parts).filter(linked).select("a", "b"), "further-links")
     if not more.isEmpty():
-        roots = components(links.unionByName(more))
+        roots = components(more if links is None else links.unionByName(more))
+    if roots is None:
+        roots = docs.sparkSession.createDataFrame([], "node long, root long")
 
-    named = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    named = _rooted(sets, roots)
     smallest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("_first"))
     return named.join(smallest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("_first")).otherwise(F.col("doc_id")).alias("component_id")
