@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import WORD
@@ -13,6 +13,9 @@ from sensorlake.llm.mixing import cycling_weights, mix
 from sensorlake.llm.ngram_join import near_duplicates
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.passages import remove_repeated_passages
+from sensorlake.llm.personal_data import KINDS, find_personal_data, joined
+from sensorlake.llm.repeated_bytes import remove_repeated_bytes
+from sensorlake.llm.toxicity import score_toxicity
 from sensorlake.llm.url_rules import judge_urls
 from sensorlake.llm.vector_search import nearest
 
@@ -71,3 +74,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to: 75% of their five-word shingles in common."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def in_training_fold(doc_id: Column) -> Column:
+    """Two of three documents may teach the toxicity score; the others measure it."""
+    return F.crc32(doc_id.cast("string")) % 3 != 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether it was held out from learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, table(spark, folder, "labels"), in_training_fold(F.col("doc_id")))
+    held_out = F.coalesce(~in_training_fold(F.col("doc_id")), F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and telephone numbers in every document."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[number(k).alias(f"n_{name}") for k, name in enumerate(KINDS)],
+        F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
+        joined(F.concat("base", "further")).alias("spans"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(table(spark, folder, "documents"))
