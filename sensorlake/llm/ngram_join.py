@@ -146,7 +146,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     rarest = F.slice(F.array_sort("items"), F.lit(1), (F.size("items") - least(F.col("n")) + 1).cast("int"))
     # An original has more widespread shingles than its edited copies, so it is the better hub.
     spread = F.aggregate("items", F.lit(0.0), lambda sum, i: sum + F.log2(i["df"])) / F.col("n")
-    posts = saved(shared.select("set", "n", F.size("items").alias("shared"), spread.alias("spread"), F.explode(rarest).alias("_i")).select("set", "n", "shared", "spread", F.col("_i.key").alias("key")), "rare-shingles")
+    posts = shared.select("set", "n", F.size("items").alias("shared"), spread.alias("spread"), F.posexplode(rarest).alias("_at", "_i"))
+    # The smaller of two similar sets has a common one among still fewer.
+    early = F.col("_at") <= F.col("shared") - F.ceil(F.col("n") * 2 * percent / (100 + percent))
+    posts = saved(posts.select("set", "n", "shared", "spread", F.col("_i.key").alias("key"), early.alias("early")), "rare-shingles")
     part = F.shiftright("_i.key", 32 + bits - (RANGES.bit_length() - 1))
     parts = saved(shared.select("set", F.explode("items").alias("_i")).groupBy("set", part.alias("range")).agg(F.collect_list("_i.key").alias("keys")), "shingle-ranges")
     linked = F.col("common") * 100 >= (F.col("na") + F.col("nb") - F.col("common")) * percent
@@ -172,12 +175,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     open_keys = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("m")).groupBy("key").agg(F.count(F.lit(1)).alias("roots"), F.max(F.struct("m", "root")).alias("_most")).filter("roots > 1").select("key", F.col("_most.root").alias("most"))
     members = placed.join(open_keys, "key").join(first, "set", "left").withColumns({"hub": F.coalesce("hub", "set"), "with_hub": F.coalesce("with_hub", F.col("shared").cast("long"))})
     members = saved(members, "open-members")
-    side = lambda x: [F.col("set").alias(x), F.col("n").alias(f"n{x}"), F.col("shared").alias(f"s{x}"), F.col("root").alias(f"r{x}"), F.col("hub").alias(f"h{x}"), F.col("with_hub").alias(f"w{x}")]
+    side = lambda x: [F.col("set").alias(x), F.col("n").alias(f"n{x}"), F.col("shared").alias(f"s{x}"), F.col("root").alias(f"r{x}"), F.col("hub").alias(f"h{x}"), F.col("with_hub").alias(f"w{x}"), F.col("early").alias(f"e{x}")]
     # Two sets have at most the shingles in common that other sets have too; within a common hub and outside it, at most the lesser number.
     split = F.least("wa", "wb") + F.least(F.col("sa") - F.col("wa"), F.col("sb") - F.col("wb"))
     top = F.when(F.col("ha") == F.col("hb"), split).otherwise(F.least("sa", "sb"))
     possible = top * 100 >= (F.col("na") + F.col("nb") - top) * percent
-    across = members.filter("root != most").select("key", *side("a")).join(members.select("key", *side("b")), "key").filter((F.col("ra") != F.col("rb")) & possible)
+    smaller = F.col("na") < F.col("nb")
+    pair = (F.col("ra") != F.col("rb")) & possible & F.when(smaller, F.col("ea")).when(F.col("na") > F.col("nb"), F.col("eb")).otherwise(F.col("ea") & F.col("eb"))
+    one, other = members.filter("root != most").select("key", *side("a")), members.select("key", *side("b"))
+    # Sets of equal size have a common one among the early ones of both; the two joins don't overlap.
+    across = one.filter("ea").join(other, "key").filter(pair & ~(F.col("na") > F.col("nb"))).unionByName(one.join(other.filter("eb"), "key").filter(pair & (F.col("na") > F.col("nb"))))
     ends = [F.struct(F.col(x).alias("set"), F.col(f"n{x}").alias("n")) for x in "ab"]
     rest = across.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct().select(F.col("x.set").alias("a"), F.col("x.n").alias("na"), F.col("y.set").alias("b"), F.col("y.n").alias("nb"))
     more = saved(overlaps(rest, parts).filter(linked).select("a", "b"), "further-links")
