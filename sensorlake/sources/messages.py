@@ -30,7 +30,12 @@ RECORD_KEY = ("topic", "partition", "offset")
 _CORRUPT = "_corrupt"
 READING_SCHEMA = f"m_name STRING, m_value DOUBLE, m_timestamp STRING, {_CORRUPT} STRING"
 DAILY_SCHEMA = f"m_name STRING, the_timestamp STRING, window_daily_values DOUBLE, {_CORRUPT} STRING"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
 # m_name must be a JSON string: its key is followed by an opening quote.
 _NAME_IS_STRING = r'"m_name"\s*:\s*"'

@@ -91,8 +91,14 @@ def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int)
 
 
 def watermarked(readings: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Readings with an event-time watermark shared by all sensors; copies of a record dropped while open."""
-    return readings.withWatermark("m_timestamp", delay).dropDuplicatesWithinWatermark(list(msg.RECORD_KEY))
+    """Readings with their day's ``window``, under an event-time watermark shared by all sensors; copies of a record dropped.
+
+    The window carries the watermark, so a reading counts until its day is closed, however late it is
+    within the day. ``m_timestamp`` becomes a plain time, as a stream has one event-time column.
+    """
+    timed = readings.withWatermark("m_timestamp", delay).withColumn("window", F.window("m_timestamp", DAY_WINDOW))
+    plain = timed.withColumn("m_timestamp", F.timestamp_micros(F.unix_micros("m_timestamp")))
+    return plain.dropDuplicates(["window", *msg.RECORD_KEY])
 
 
 def daily_windows(readings: DataFrame, delay: str = "0 seconds") -> DataFrame:
@@ -102,7 +108,7 @@ def daily_windows(readings: DataFrame, delay: str = "0 seconds") -> DataFrame:
     All names are aggregated; sinks pick the registered ones.
     """
     w = watermarked(readings, delay)
-    grouped = w.groupBy(F.window("m_timestamp", DAY_WINDOW).alias("window"), "site", "m_name").agg(
+    grouped = w.groupBy("window", "site", "m_name").agg(
         F.count("m_value").alias("n"),
         F.sum("m_value").alias("total"),
         F.max("m_value").alias("highest"),

@@ -137,3 +137,12 @@ def test_cell_values_that_are_not_numbers(spark):
     df = spark.createDataFrame(rows, "table_name STRING, row_key STRING, name STRING, datetime STRING, value STRING")
     got = [r["value"] for r in cells.from_cells(df).orderBy("ts").collect()]
     assert got == [None, None, None, 1500.0, -2.0, None]
+
+
+def test_values_that_json_does_not_allow_are_corrupt(spark):
+    """Made-up messages that a lenient parser would take for readings."""
+    bad = ['"NaN"', '"Infinity"', "NaN"]
+    rows = [("gw-a", f'{{"m_name": "W1", "m_value": {v}, "m_timestamp": "2024-01-01 00:00:00"}}') for v in bad]
+    rows.append(("gw-a", "{'m_name': \"W1\", 'm_value': 1, 'm_timestamp': \"2024-01-01 00:00:00\"}"))
+    table = spark.createDataFrame([(*r, "input", 0, i, None, 0) for i, r in enumerate(rows)], "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestamp_type INT")
+    assert [r["is_corrupt"] for r in msg.parse_readings(table).select("is_corrupt").collect()] == [True] * 4

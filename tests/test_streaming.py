@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
@@ -74,3 +76,16 @@ def test_daily_branch_emits_closed_days_like_batch(spark):
     assert sorted(map(tuple, streamed.collect()), key=repr) == expected
     balance = store.read_store(spark, f"{root}/store").where("series = 'Etot_DailyDiff'").orderBy("site", "ts")
     assert [r["value"] for r in balance.collect()] == [1000.0, 1000.0, 1000.0, 1000.0]
+
+
+def test_readings_of_an_open_day_count_in_any_order(spark):
+    """Made-up readings of one day land one by one, out of order; a copy of one comes in a later batch."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    times = [(5, T0.replace(hour=20)), (1, T0.replace(hour=3)), (9, T0.replace(hour=12)), (1, T0.replace(hour=3)), (7, T0 + timedelta(days=2)), (8, T0 + timedelta(days=3))]
+    for value, ts in times:
+        text = f'{{"m_name": "W1", "m_value": {value}, "m_timestamp": "{ts:%Y-%m-%d %H:%M:%S}"}}'
+        land(spark, [("gw-a", text, "input", 0, value, ts, 0)], f"{root}/landing")
+        source = jobs.topic_files(spark, f"{root}/landing", spark.createDataFrame([], SCHEMA).schema)
+        jobs.run_to_end([jobs.start_daily_branch(spark, source, root, f"{root}/ck")])
+    first = jobs.read_daily_state(spark, root).where(F.col("day") == T0).select("window_daily_values").collect()
+    assert [r[0] for r in first] == [15.0]
