@@ -112,7 +112,7 @@ def learned(labelled: DataFrame, counts: np.ndarray, least: int, precision: floa
         yield pd.DataFrame({"word": words, "bad": [0] * len(words), "good": [good[w] for w in words]})
 
     sums = labelled.select("text", "toxic").mapInPandas(count, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    rate = F.col("bad") / (F.col("bad") + F.col("good") + 1)
+    rate = F.col("bad") / (F.col("bad") + F.col("good") + 0.3)
     rows = sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", rate.alias("rate")).orderBy(F.desc("bad"), "word").limit(most).collect()
     return {r["word"]: r["rate"] for r in rows}
 
