@@ -39,9 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents are left out or repeated until the sources have their share; a part of a document counts if it is half or more."""
+    """Documents are left out or repeated until the sources have their share; a part of a document counts if it is half or more.
+
+    Documents without words fill no quota and stay once.
+    """
     sizes = saved(docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"), "source"), "word-counts")
-    taken = mix(sizes, F.array("source"), cycling_weights).groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
+    times = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int")
+    taken = mix(sizes, F.array("source"), cycling_weights).groupBy(F.col("doc_id").alias("_id")).agg(F.max(times).alias("_times"))
     again = docs.join(taken.filter("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
     return again.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
