@@ -121,7 +121,7 @@ def consume_daily_feed(spark: SparkSession, daily_msgs: DataFrame, store_path: s
     kept = latest_versions(
         site_state, ("site", "m_name", "day"), ("arrival", "partition", "offset"), ("the_timestamp", "window_daily_values")
     ).select("site", "m_name", "day", "the_timestamp", "window_daily_values")
-    store.upsert(spark, feed_store_points(kept), store_path, replace=True)
+    store.upsert(feed_store_points(kept), store_path, replace=True)
 
 
 def daily_balance_consumer(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ INCREMENT_CUT = datetime(2024, 2, 15, tzinfo=timezone.utc)
 
 def _fresh_store(spark: SparkSession, points: DataFrame, job: str) -> DataFrame:
     path = f"{run_dir(spark, job)}/store"
-    store.upsert(spark, points, path)
+    store.upsert(points, path)
     return store.read_store(spark, path)
 
 
@@ -45,7 +45,7 @@ def store_raw(spark: SparkSession, folder: str) -> DataFrame:
 def store_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the eight daily aggregate series, keyed by midnight, into an empty store."""
     path = f"{run_dir(spark, 'store-daily')}/store"
-    store.upsert(spark, routing.daily_series(daily_all_sensors(spark, folder)), path, replace=True)
+    store.upsert(routing.daily_series(daily_all_sensors(spark, folder)), path, replace=True)
     return store.read_store(spark, path)
 
 
@@ -53,7 +53,7 @@ def store_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the four difference and residual series into an empty store."""
     path = f"{run_dir(spark, 'store-balance')}/store"
     report = bal.balance_report(daily_all_sensors(spark, folder))
-    store.upsert(spark, routing.balance_series(report), path, replace=True)
+    store.upsert(routing.balance_series(report), path, replace=True)
     return store.read_store(spark, path)
 
 
@@ -83,11 +83,11 @@ def merge_batch(
     partials_path = f"{root}/partials"
     if late_msgs is not None:
         late = msg.readings(late_msgs)
-        store.upsert(spark, routing.late_series(late), store_path)
+        store.upsert(routing.late_series(late), store_path)
     if main_msgs is None:
         return
     r = msg.readings(main_msgs, names=registry.SENSORS)
-    store.upsert(spark, routing.raw_series(r), store_path)
+    store.upsert(routing.raw_series(r), store_path)
     part = daily_partials(r).withColumn("batch_id", F.lit(batch_id))
     part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         partials_path
@@ -101,7 +101,7 @@ def merge_batch(
     points = routing.daily_series(daily).select(*common.STORE_COLUMNS).unionByName(
         routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS)
     )
-    store.upsert(spark, points, store_path, replace=True)
+    store.upsert(points, store_path, replace=True)
 
 
 def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, root: str) -> DataFrame:
@@ -124,13 +124,13 @@ def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, ro
     readings = spark.read.parquet(f"{root}/readings")
     daily = daily_rollup(readings)
     points = (
-        common.raw_points(readings).select(*common.STORE_COLUMNS)
-        .unionByName(routing.daily_series(daily).select(*common.STORE_COLUMNS))
-        .unionByName(routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS))
-        .unionByName(common.late_points(msg.readings(late_msgs)).select(*common.STORE_COLUMNS))
+        common.raw_points(readings)
+        .unionByName(common.late_points(msg.readings(late_msgs)))
+        .unionByName(routing.daily_series(daily).select(*common.STORE_COLUMNS), allowMissingColumns=True)
+        .unionByName(routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS), allowMissingColumns=True)
     )
     store.write_store(points, f"{root}/store")
-    return store.read_store(spark, f"{root}/store")
+    return store.read_store(spark, f"{root}/store", merged=True)
 
 
 def series_store_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +159,7 @@ def raw_series_consumer(spark: SparkSession, folder: str) -> DataFrame:
         "overwrite"
     ).parquet(f"{root}/quarantine")
     r = msg.readings(messages, names=registry.SENSORS)
-    store.upsert(spark, routing.raw_series(r), f"{root}/store")
+    store.upsert(routing.raw_series(r), f"{root}/store")
     return store.read_store(spark, f"{root}/store")
 
 
@@ -171,7 +171,7 @@ def late_series_consumer(spark: SparkSession, folder: str) -> DataFrame:
     parsed.where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw", "reason").write.mode(
         "overwrite"
     ).parquet(f"{root}/quarantine")
-    store.upsert(spark, routing.late_series(msg.readings(messages)), f"{root}/store")
+    store.upsert(routing.late_series(msg.readings(messages)), f"{root}/store")
     return store.read_store(spark, f"{root}/store")
 
 
@@ -184,7 +184,7 @@ def legacy_cells_import(spark: SparkSession, folder: str) -> DataFrame:
     points = cells.from_cells(raw_cells)
     # Two cells of one series that read as the same time: the greater row key wins.
     kept = latest_versions(points, ("site", "series", "ts"), ("row_key",), ("name", "value"))
-    store.upsert(spark, kept.select(*common.STORE_COLUMNS), f"{root}/store", replace=True)
+    store.upsert(kept.select(*common.STORE_COLUMNS), f"{root}/store")
     return store.read_store(spark, f"{root}/store")
 
 

@@ -80,11 +80,22 @@ def name_is_string(value: Column) -> Column:
     )
 
 
+def one_object(value: Column) -> Column:
+    """Whether the text is a single JSON object; the parser itself ignores what follows the first one.
+
+    Only texts with more than one closing brace are looked through a second time.
+    """
+    text = F.btrim(value, F.lit(" \t\r\n"))
+    plain = F.instr(text, "}") == F.length(text)
+    counted = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return text.startswith("{") & text.endswith("}") & (plain | F.coalesce(counted, F.lit(False)))
+
+
 def _reason(value: Column, j: Column, ts: Column) -> Column:
     """First quarantine reason of a parsed reading message, NULL when it is a good reading."""
     failed = j[_CORRUPT].isNotNull()
     # A syntax error leaves every field NULL; a value of the wrong type keeps the other fields.
-    bad_json = value.isNull() | j.isNull() | j["m_name"].isNull() | ~name_is_string(value)
+    bad_json = value.isNull() | j.isNull() | j["m_name"].isNull() | ~name_is_string(value) | ~one_object(value)
     return (
         F.when(bad_json, F.lit("bad_json"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
@@ -227,6 +238,7 @@ def parse_daily(messages: DataFrame) -> DataFrame:
         | F.col(f"j.{_CORRUPT}").isNotNull()
         | F.col("j.m_name").isNull()
         | ~name_is_string(F.col("value"))
+        | ~one_object(F.col("value"))
         | ts.isNull()
         | F.col("j.window_daily_values").isNull()
     )

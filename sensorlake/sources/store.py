@@ -2,28 +2,27 @@
 
 Layout: a Parquet directory partitioned by ``series`` and ``month``
 (``yyyy-MM`` of the point's UTC time), with files sorted by site and time.
-A dashboard read of one series scans one partition directory; a range read
-prunes months. Columns: site, series, name, ts, value, and the arrival order
-of the stored version (arrival, partition, offset; NULL for computed points).
-
-Parquet has no MERGE, so an upsert rewrites only the (series, month)
-partitions the update touches: it reads them, keeps one version per point
-(the latest arrival, or the update itself for recomputed series), cuts the
-lineage with a reliable checkpoint in the shared checkpoint folder and
-overwrites those partitions with dynamic partition overwrite. Other series,
-months and sites are left as they are. Upserting the same rows again changes
-nothing. The overwrite of one run is not atomic across partitions; a failed
-run is repaired by running it again.
+A dashboard read of one series scans one partition directory. Columns: site,
+series, name, ts, value, the arrival order of the stored version (arrival,
+partition, offset; NULL for computed points) and ``version``, the time at which
+a replacing update was written (0 for points ordered by arrival).
+
+An upsert only adds files with its own points; nothing stored is read, moved or
+deleted, so a job that stops halfway can't lose points, and running it again
+leaves the same store. Readers choose the latest version of each point, in an
+aggregate that reduces versions before its shuffle. :func:`compact` writes the
+chosen versions to a new folder when updates have piled up.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.operators.versions import latest_versions
-from sensorlake.session import shared_dir
 
 POINT_COLUMNS = ("site", "series", "name", "ts", "value")
 ORDER_COLUMNS = ("arrival", "partition", "offset")
@@ -36,6 +35,7 @@ STORE_SCHEMA = T.StructType(
         T.StructField("arrival", T.TimestampType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
+        T.StructField("version", T.LongType()),
         T.StructField("series", T.StringType()),
         T.StructField("month", T.StringType()),
     ]
@@ -47,7 +47,7 @@ def _month(ts) -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def as_store_rows(points: DataFrame) -> DataFrame:
+def as_store_rows(points: DataFrame, version: int = 0) -> DataFrame:
     """Points in store layout; computed points (no arrival columns) get NULL order columns."""
     cols = set(points.columns)
     order = [
@@ -60,6 +60,7 @@ def as_store_rows(points: DataFrame) -> DataFrame:
         "ts",
         F.col("value").cast("double").alias("value"),
         *order,
+        F.lit(version).cast("bigint").alias("version"),
         "series",
         _month(F.col("ts")).alias("month"),
     )
@@ -82,56 +83,40 @@ def write_store(points: DataFrame, path: str) -> None:
     _write(as_store_rows(points), path, "overwrite")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store's points: site, series, name, ts, value."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*POINT_COLUMNS)
-
-
 def read_store_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored version of every point, with all columns."""
     return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_versions(rows, order=("version", *ORDER_COLUMNS), keep=("name", "value", "month"))
 
 
-def upsert(spark: SparkSession, points: DataFrame, path: str, replace: bool = False) -> None:
-    """Merge points into the store at ``path``.
+def read_store(spark: SparkSession, path: str, merged: bool = False) -> DataFrame:
+    """The store's points: site, series, name, ts, value.
+
+    ``merged`` skips choosing versions, for a store that :func:`write_store` or
+    :func:`compact` has just written and no upsert has touched since.
+    """
+    rows = read_store_rows(spark, path)
+    return (rows if merged else _latest(rows)).select(*POINT_COLUMNS)
+
+
+def upsert(points: DataFrame, path: str, replace: bool = False) -> None:
+    """Merge points into the store at ``path``, which is made if need be.
 
     With ``replace=False`` (raw and late series) the version with the latest
     (arrival, partition, offset) wins, whether it is stored or new, so
     replaying an older batch changes nothing. With ``replace=True``
-    (recomputed daily and balance series) the new points replace stored ones.
+    (recomputed daily and balance series) the new points replace stored ones;
+    a series must have one such writer at a time.
+    """
+    _write(as_store_rows(points, time.time_ns() if replace else 0), path, "append")
+
+
+def compact(spark: SparkSession, path: str, into: str) -> None:
+    """Write the store's latest points to the new folder ``into``; the old store stays as it is.
+
+    Readers and writers move to ``into`` when this returns. It fails if ``into`` exists.
     """
-    # The update is used to find the touched partitions and again in the merge: compute it once.
-    new = as_store_rows(points).withColumn("_new", F.lit(1 if replace else 0)).persist()
-    try:
-        _merge(spark, new, path)
-    finally:
-        new.unpersist()
-
-
-def _merge(spark: SparkSession, new: DataFrame, path: str) -> None:
-    if not _exists(spark, path):
-        first = latest_versions(new, ("site", "series", "ts"), ("_new",) + ORDER_COLUMNS, ("name", "value", "month"))
-        _write(first.select(*[f.name for f in STORE_SCHEMA.fields]), path, "overwrite")
-        return
-    # The touched partitions are few (series times months of one batch); their list prunes the read.
-    touched = [(r["series"], r["month"]) for r in new.select(*PARTITION_COLUMNS).distinct().collect()]
-    if not touched:
-        return
-    cond = None
-    for series, month in touched:
-        c = (F.col("series") == series) & (F.col("month") == month)
-        cond = c if cond is None else (cond | c)
-    stored = read_store_rows(spark, path).where(cond).withColumn("_new", F.lit(0))
-    merged = latest_versions(
-        stored.unionByName(new), ("site", "series", "ts"), ("_new",) + ORDER_COLUMNS, ("name", "value", "month")
-    ).drop("_new")
-    shared_dir(spark)
-    # Reliable checkpoint: the rewrite must not read the partitions it overwrites.
-    merged = merged.checkpoint(eager=True)
-    _write(merged.select(*[f.name for f in STORE_SCHEMA.fields]), path, "overwrite")
+    _write(_latest(read_store_rows(spark, path)).select(*STORE_SCHEMA.names), into, "errorifexists")

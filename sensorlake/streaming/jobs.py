@@ -75,7 +75,7 @@ def raw_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -
     try:
         _batch_quarantine(parsed, root, batch_id)
         r = msg.readings_of(parsed, names=registry.SENSORS)
-        store.upsert(spark, routing.raw_series(r), f"{root}/store")
+        store.upsert(routing.raw_series(r), f"{root}/store")
     finally:
         parsed.unpersist()
 
@@ -85,7 +85,7 @@ def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int)
     parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, f"{root}/late", batch_id)
-        store.upsert(spark, routing.late_series(msg.readings_of(parsed)), f"{root}/store")
+        store.upsert(routing.late_series(msg.readings_of(parsed)), f"{root}/store")
     finally:
         parsed.unpersist()
 
@@ -146,7 +146,7 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
     points = routing.daily_series(daily).select(*common.STORE_COLUMNS).unionByName(
         routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS)
     )
-    store.upsert(spark, points, f"{root}/store", replace=True)
+    store.upsert(points, f"{root}/store", replace=True)
 
 
 def read_daily_state(spark: SparkSession, root: str) -> DataFrame:

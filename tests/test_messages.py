@@ -146,3 +146,11 @@ def test_values_that_json_does_not_allow_are_corrupt(spark):
     rows.append(("gw-a", "{'m_name': \"W1\", 'm_value': 1, 'm_timestamp': \"2024-01-01 00:00:00\"}"))
     table = spark.createDataFrame([(*r, "input", 0, i, None, 0) for i, r in enumerate(rows)], "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestamp_type INT")
     assert [r["is_corrupt"] for r in msg.parse_readings(table).select("is_corrupt").collect()] == [True] * 4
+
+
+def test_text_around_the_object_makes_a_message_corrupt(spark):
+    """Made-up messages: a good one with a nested object, then ones with something before or after the object."""
+    good = '{"m_name": "W1", "m_value": 1, "m_timestamp": "2024-01-01 00:00:00", "note": {"a": "}"}}'
+    texts = [good + " \n", good + " x", good + good, good + "," + good, "[" + good + "]", good.replace("}}", "}} }")]
+    got = msg.parse_readings(topic(spark, [("", "gw-a", t) for t in texts])).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == [None] + ["bad_json"] * 5

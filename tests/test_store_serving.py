@@ -51,25 +51,25 @@ def test_upsert_is_idempotent_and_order_free(spark):
     pts = sample_points(spark)
     late_first = pts.where("offset >= 3")
     early_later = pts.where("offset < 3")
-    store.upsert(spark, late_first, path)
-    store.upsert(spark, early_later, path)
+    store.upsert(late_first, path)
+    store.upsert(early_later, path)
     once = store_rows(spark, path)
-    store.upsert(spark, pts, path)
-    store.upsert(spark, early_later, path)
+    store.upsert(pts, path)
+    store.upsert(early_later, path)
     assert store_rows(spark, path) == once
     fresh = tempfile.mkdtemp(prefix="store-") + "/store"
-    store.upsert(spark, pts, fresh)
+    store.upsert(pts, fresh)
     assert store_rows(spark, fresh) == once
 
 
 def test_upsert_leaves_other_series_alone(spark):
     path = tempfile.mkdtemp(prefix="store-") + "/store"
-    store.upsert(spark, sample_points(spark), path)
+    store.upsert(sample_points(spark), path)
     computed = spark.createDataFrame(
         [("gw-1", "Etot_DailyDiff", "Etot_DailyDiff", T0, 5.0)], "site STRING, series STRING, name STRING, ts TIMESTAMP, value DOUBLE"
     )
-    store.upsert(spark, computed, path, replace=True)
-    store.upsert(spark, computed.withColumn("value", F.lit(7.0)), path, replace=True)
+    store.upsert(computed, path, replace=True)
+    store.upsert(computed.withColumn("value", F.lit(7.0)), path, replace=True)
     got = {(r["series"], r["site"]): r["value"] for r in store.read_store(spark, path).collect()}
     assert got[("Etot_DailyDiff", "gw-1")] == 7.0
     assert got[("TH1_raw", "gw-1")] == 21.0 and got[("TH1_raw", "gw-2")] == 30.0
@@ -184,3 +184,28 @@ def test_request_answers_match_brute_force(spark):
             assert got[key][2] is None, key
         else:
             assert close(tuple(got[key][2]), tuple(expected[key][2])), key
+
+
+def test_interrupted_upsert_loses_nothing(spark):
+    """A write that fails halfway leaves the stored points; running it again completes it."""
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    pts = sample_points(spark)
+    store.upsert(pts.where("offset < 3"), path)
+    before = store_rows(spark, path)
+    broken = pts.withColumn("value", F.when(F.col("offset") == 5, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert(broken, path)
+    assert store_rows(spark, path) == before
+    store.upsert(pts, path)
+    assert store_rows(spark, path) == sorted(map(tuple, latest_versions(pts).select(*store.POINT_COLUMNS).collect()), key=repr)
+
+
+def test_compacted_store_has_the_same_points_and_takes_updates(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    store.upsert(sample_points(spark).where("offset != 5"), f"{root}/old")
+    store.upsert(sample_points(spark), f"{root}/old")
+    store.compact(spark, f"{root}/old", f"{root}/new")
+    assert store_rows(spark, f"{root}/new") == store_rows(spark, f"{root}/old")
+    assert store.read_store(spark, f"{root}/new", merged=True).count() == 3
+    store.upsert(sample_points(spark).where("offset = 1"), f"{root}/new")  # an older version changes nothing
+    assert store_rows(spark, f"{root}/new") == store_rows(spark, f"{root}/old")
