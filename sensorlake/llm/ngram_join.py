@@ -143,10 +143,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     )
     shared = saved(shared, "shared-shingles")
     # The rarest shingles of a set, as many as must hold one of any partner's; those of one document only come first.
-    rarest = F.slice(F.array_sort("items"), F.lit(1), (F.size("items") - least(F.col("n")) + 1).cast("int"))
+    rarest = F.slice(F.sort_array("items"), F.lit(1), (F.size("items") - least(F.col("n")) + 1).cast("int"))
     # An original has more widespread shingles than its edited copies, so it is the better hub.
     spread = F.aggregate("items", F.lit(0.0), lambda sum, i: sum + F.log2(i["df"])) / F.col("n")
-    posts = shared.select("set", "n", F.size("items").alias("shared"), spread.alias("spread"), F.posexplode(rarest).alias("_at", "_i"))
+    # Computed before the explode: after it, each of a set's rows would go through all its shingles again.
+    posts = shared.select("set", "n", F.size("items").alias("shared"), spread.alias("spread"), rarest.alias("_rarest"))
+    posts = posts.select("set", "n", "shared", "spread", F.posexplode("_rarest").alias("_at", "_i"))
     # The smaller of two similar sets has a common one among still fewer.
     early = F.col("_at") <= F.col("shared") - F.ceil(F.col("n") * 2 * percent / (100 + percent))
     posts = saved(posts.select("set", "n", "shared", "spread", F.col("_i.key").alias("key"), early.alias("early")), "rare-shingles")
