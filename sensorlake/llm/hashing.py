@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed at once: arrays of eight times this size are held.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
