@@ -27,6 +27,8 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "
 GAPS = frozenset(".-_*~^'`,")
 #: Letters of a word's beginning that make a feature of their own.
 STEM = 5
+#: Restored words of at most so many characters are kept for their next occurrence.
+REMEMBERED = 64
 
 _EDGES = "\"'.,;:!?()[]{}<>*%$&#@~^_-+|/\\"
 _OPENING = "\"'.,;:?([]{}<>*%&#~^_-+/\\"
@@ -62,25 +64,33 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         by = counts.reshape(32, 32, 32) + 0.1
         self.cost = (-np.log(by / by.sum(2, keepdims=True))).tolist()
-        self.word = lru_cache(1 << 17)(self._word)
+        self._known = lru_cache(1 << 17)(self._decoded)
 
-    def _word(self, word: str) -> str:
+    def word(self, word: str) -> str:
+        """The most likely letters of the whole ``word``; only short ones are remembered."""
+        return self._known(word) if len(word) <= REMEMBERED else self._decoded(word)
+
+    def _decoded(self, word: str) -> str:
         code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
-        best = {(0, 0): (0.0, "")}  # last two letters: cost and text so far
-        word = word[:64]  # no word that carries a mark is longer
+        best = {(0, 0): (0.0, None)}  # last two letters: cost, and the letters so far as (those before, last)
         drawn_out = {i for run in re.finditer(r"(.)\1\1+", word) for i in range(run.start() + 1, run.end())}
         for i, c in enumerate(word):
             options = DISGUISES.get(c, "") + (c if c.isalpha() else "")
             after: dict = {}
-            for (a, b), (cost, text) in best.items():
-                steps = [(self.cost[a][b][code(o)] + (0 if o == c else 1), (b, code(o)), text + o) for o in options]
+            for (a, b), (cost, path) in best.items():
+                steps = [(self.cost[a][b][code(o)] + (0 if o == c else 1), (b, code(o)), (path, o)) for o in options]
                 if c in GAPS or not options or i in drawn_out:
-                        steps.append((1.0, (a, b), text))
+                    steps.append((1.0, (a, b), path))
                 for more, state, longer in steps:
                     if state not in after or cost + more < after[state][0]:
                         after[state] = (cost + more, longer)
             best = after
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in best.items())[1]
+        path = min((cost + self.cost[a][b][0], i, path) for i, ((a, b), (cost, path)) in enumerate(best.items()))[2]
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def features(self, text: str | None) -> set[str]:
         """The distinct words of the restored text, and beginnings of the longer ones, marked by ``-``."""
@@ -101,17 +111,16 @@ def learned(labelled: DataFrame, counts: np.ndarray, least: int, precision: floa
     """Precision of the features that mark toxic documents and that ``least`` of them have; at most ``most`` features."""
     shared = labelled.sparkSession.sparkContext.broadcast(counts)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, bad, good = Restorer(shared.value), Counter(), Counter()
-        for rows in batches:
-            for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
+        for batch in batches:
+            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 (bad if toxic == 1 else good).update(own.features(text))
-        words = list(bad)
-        yield pd.DataFrame({"word": words, "bad": [bad[w] for w in words], "good": [0] * len(words)})
-        words = list(good)
-        yield pd.DataFrame({"word": words, "bad": [0] * len(words), "good": [good[w] for w in words]})
+        words = list(bad | good)
+        numbers = [pa.array([of[w] for w in words], pa.int64()) for of in (bad, good)]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *numbers], ["word", "bad", "good"])
 
-    sums = labelled.select("text", "toxic").mapInPandas(count, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    sums = labelled.select(F.col("text").cast("string"), "toxic").mapInArrow(count, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     rate = F.col("bad") / (F.col("bad") + F.col("good") + 0.3)
     rows = sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", rate.alias("rate")).orderBy(F.desc("bad"), "word").limit(most).collect()
     return {r["word"]: r["rate"] for r in rows}
