@@ -21,7 +21,7 @@ from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_partials, daily_rollup, finish_partials, merge_partials
 from sensorlake.operators.versions import latest_versions
-from sensorlake.plans import common
+from sensorlake.plans import common, streams
 from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir, use_utc
 from sensorlake.sources import cells, store, tables
@@ -150,29 +150,20 @@ def incremental_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, f"{root}/store")
 
 
-def raw_series_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw consumer: published raw rows kept as per-sensor series; bad messages set aside."""
-    root = run_dir(spark, "raw-consumer")
-    messages = common.main_messages(spark, folder)
-    parsed = msg.parse_readings(messages)
-    parsed.where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine")
-    r = msg.readings(messages, names=registry.SENSORS)
-    store.upsert(routing.raw_series(r), f"{root}/store")
-    return store.read_store(spark, f"{root}/store")
+def raw_series_consumer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The raw consumer: published raw rows kept as per-sensor series; bad messages set aside in ``root/quarantine``.
 
+    With the ``root`` of an earlier run it goes on from the position that run committed.
+    """
+    return streams.stream_raw_store(spark, folder, root or run_dir(spark, "raw-consumer"))
 
-def late_series_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """The late consumer: the late channel filed into processed and rejected series, however old."""
-    root = run_dir(spark, "late-consumer")
-    messages = common.late_messages(spark, folder)
-    parsed = msg.parse_readings(messages)
-    parsed.where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine")
-    store.upsert(routing.late_series(msg.readings(messages)), f"{root}/store")
-    return store.read_store(spark, f"{root}/store")
+
+def late_series_consumer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The late consumer: the late channel filed into processed and rejected series, however old.
+
+    Bad messages are set aside in ``root/late/quarantine``. It resumes like the raw consumer.
+    """
+    return streams.stream_late_routing(spark, folder, root or run_dir(spark, "late-consumer"))
 
 
 def legacy_cells_import(spark: SparkSession, folder: str) -> DataFrame:

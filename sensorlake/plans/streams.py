@@ -1,9 +1,9 @@
 """Streaming jobs over a folder's topic dumps, each run to the end of the available input.
 
-The topics are read in place as file streams (one table file selected by
-name), the streaming queries run with an available-now trigger, and the
+The topics are read in place as file streams, the streaming queries run with an available-now trigger, and the
 result is what the sinks wrote. Their checkpoints and stores live in a fresh
-folder under the shared checkpoint folder.
+folder under the shared checkpoint folder, or in ``root`` where a job takes one:
+run again with the same ``root``, it goes on from the last committed position.
 """
 
 from __future__ import annotations
@@ -19,24 +19,25 @@ STORE_COLUMNS = common.STORE_COLUMNS
 
 
 def topic_stream_of(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One topic dump of a folder as a streaming DataFrame."""
+    """One topic dump of a folder as a streaming DataFrame; the dump is a file or a folder that files are added to."""
     use_utc(spark)
     schema = tables.message_schema(spark, folder, table)
-    stream = jobs.topic_files(spark, folder, schema, f"{table}.parquet", max_files_per_trigger)
+    # A stream refuses the plain path of a single file, but takes a pattern that matches only that path.
+    stream = jobs.topic_files(spark, f"{folder}/{table}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
     return stream.select(*tables.MESSAGE_COLUMNS)
 
 
-def stream_raw_store(spark: SparkSession, folder: str) -> DataFrame:
+def stream_raw_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The raw branch run over the input topic as a stream: the raw series it leaves in the store."""
-    root = run_dir(spark, "stream-raw")
+    root = root or run_dir(spark, "stream-raw")
     q = jobs.start_raw_branch(spark, topic_stream_of(spark, folder, tables.SENSOR_MESSAGES), root, f"{root}/checkpoints/raw")
     jobs.run_to_end([q])
     return store.read_store(spark, f"{root}/store")
 
 
-def stream_late_routing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_routing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The late channel filed continuously, with no watermark: the late series it leaves in the store."""
-    root = run_dir(spark, "stream-late")
+    root = root or run_dir(spark, "stream-late")
     q = jobs.start_late_branch(spark, topic_stream_of(spark, folder, tables.LATE_MESSAGES), root, f"{root}/checkpoints/late")
     jobs.run_to_end([q])
     return store.read_store(spark, f"{root}/store")
