@@ -32,8 +32,20 @@ REMEMBERED = 64
 
 _EDGES = "\"'.,;:!?()[]{}<>*%$&#@~^_-+|/\\"
 _OPENING = "\"'.,;:?([]{}<>*%&#~^_-+/\\"
-_ODD = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|^[\d@$!|]+[^\W\d_]|([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S){3,}(?!\S)")
+#: Punctuation that ends a sentence or a quotation; the rest of _EDGES is more often part of a disguise.
+_CLOSING = "\"'.,;:!?)]}>*_~"
+#: Edges that stand for no letter: without them, a word is restored to the same letters.
+_SILENT = "".join(c for c in _EDGES if c not in DISGUISES)
+_LAST_RUN = re.compile(r"([^\w\s])\1*$")
+_REPEATED = re.compile(r"(.)\1+")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
+_SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_*]\S)+(?!\S)")
+
+
+def readings(word: str) -> set[str]:
+    """``word`` as it stands and without what may be punctuation around it: "(a$$!)" can mean "(a$$!", "a$$!", "a$$" or "a"."""
+    ends = {word, word.rstrip(_CLOSING), _LAST_RUN.sub("", word.rstrip(_SILENT)), word.rstrip(_EDGES)}
+    return {w.strip(_SILENT) for end in ends for w in (end, end.lstrip(_OPENING))}
 
 
 def trigram_counts(texts: DataFrame) -> np.ndarray:
@@ -68,12 +80,14 @@ class Restorer:
 
     def word(self, word: str) -> str:
         """The most likely letters of the whole ``word``; only short ones are remembered."""
+        if word.isalpha() and not _DRAWN_OUT.search(word):
+            return word
         return self._known(word) if len(word) <= REMEMBERED else self._decoded(word)
 
     def _decoded(self, word: str) -> str:
         code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27
         best = {(0, 0): (0.0, None)}  # last two letters: cost, and the letters so far as (those before, last)
-        drawn_out = {i for run in re.finditer(r"(.)\1\1+", word) for i in range(run.start() + 1, run.end())}
+        drawn_out = {i for run in _DRAWN_OUT.finditer(word) for i in range(run.start() + 1, run.end())}
         for i, c in enumerate(word):
             options = DISGUISES.get(c, "") + (c if c.isalpha() else "")
             after: dict = {}
@@ -96,13 +110,16 @@ class Restorer:
         """The distinct words of the restored text, and beginnings of the longer ones, marked by ``-``."""
         text = (text or "").lower()
         found = set()
-        for word in {w if w.isalpha() else w.rstrip(_EDGES).lstrip(_OPENING) for w in text.split()}:
-            found.add(word)
-            if _ODD.search(word):
-                for piece in (self.word(word), self.word(re.sub(r"(.)\1+", r"\1", word))):
-                    found.add(piece)
+        for word in set(text.split()):
+            if not word.isalpha():
+                found.add(word.rstrip(_EDGES).lstrip(_OPENING))
+            for reading in (word,) if word.isalpha() else readings(word):
+                found.add(self.word(reading))
+                if _REPEATED.search(reading):
+                    found.add(self.word(_REPEATED.sub(r"\1", reading)))
         for run in _SPACED.finditer(text):
-            found.add(self.word(re.sub(r"[ .\-_*]", "", run[0])))
+            letters = re.sub(r"[ .\-_*]", "", run[0])
+            found |= {self.word(letters), self.word(letters[1:])}  # the first may be a word of its own: "a" or "I"
         found.discard("")
         return found | {w[:STEM] + "-" for w in found if len(w) > STEM}
 

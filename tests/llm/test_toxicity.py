@@ -42,3 +42,15 @@ def test_whole_words_are_restored(spark):
     own = Restorer(trigram_counts(spark.createDataFrame([("banana " * 200,)], "text string")))
     assert own.word("b4n4n4") == "banana"
     assert own.word("b4n4n4" * 400) == "banana" * 400
+
+
+def test_short_words_are_restored_wherever_the_disguise_stands(spark):
+    """The insult "gos" is invented."""
+    docs, labels = corpus()
+    docs = [(i, text.replace("zorgle", "gos")) for i, text in docs]
+    disguised = ["go$", "go5", "905", "g0s", "g o s", "what a g o s", "goos", "(go$!)", "*go5*", "go$, really", "go$!!!"]
+    clean = ["go", "go!", "o s", "costs $5"]
+    rows = [(100 + i, f"{CLEAN} {t}") for i, t in enumerate(disguised)] + [(200 + i, f"{CLEAN} {t}") for i, t in enumerate(clean)]
+    for doc_id, score in scores(spark, docs + rows, labels):
+        if doc_id >= 100:
+            assert (score >= 0.7) == (doc_id < 200), (dict(rows)[doc_id], score)
