@@ -124,7 +124,7 @@ class Restorer:
         return found | {w[:STEM] + "-" for w in found if len(w) > STEM}
 
 
-def learned(labelled: DataFrame, counts: np.ndarray, least: int, precision: float = 0.9, most: int = 20_000) -> dict[str, float]:
+def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision: float = 0.9, most: int = 20_000) -> dict[str, float]:
     """Precision of the features that mark toxic documents and that ``least`` of them have; at most ``most`` features."""
     shared = labelled.sparkSession.sparkContext.broadcast(counts)
 
@@ -153,8 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, traini
     spark = docs.sparkSession
     counts = trigram_counts(docs.select(F.col("text").cast("string")))
     drawn = labels.filter(may_learn & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    toxic = drawn.filter("toxic = 1").count()
-    rates = learned(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), counts, least=max(5, toxic // 50))
+    rates = learned(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), counts)
     shared = spark.sparkContext.broadcast((counts, rates))
 
     @F.pandas_udf("double")

@@ -54,3 +54,10 @@ def test_short_words_are_restored_wherever_the_disguise_stands(spark):
     for doc_id, score in scores(spark, docs + rows, labels):
         if doc_id >= 100:
             assert (score >= 0.7) == (doc_id < 200), (dict(rows)[doc_id], score)
+
+
+def test_rare_insults_count_however_many_labels_there_are(spark):
+    """Of 400 toxic documents, six have the invented insult "blimmet"."""
+    docs = [(i, f"{CLEAN} {'blimmet' if i < 6 else 'zorgle' if i < 400 else 'hello'}") for i in range(800)]
+    got = dict(scores(spark, [*docs, (1000, "you blimmet")], [(i, int(i < 400)) for i in range(800)]))
+    assert got[1000] >= 0.7 > got[799]
