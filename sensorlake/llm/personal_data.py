@@ -30,6 +30,8 @@ _LOOSE = {
     "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\s?(?:\(at\)|\[at\]| at )\s?[A-Za-z0-9-]{1,63}(?:(?:\s?(?:\(dot\)|\[dot\]| dot )\s?|\.)[A-Za-z0-9-]{2,63}){1,4}"),
     "phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
 }
+#: What every loose address holds; a text without it needs no slower search.
+_AT = re.compile(r"\(at\)|\[at\]| at ")
 _USUAL = {"email": re.compile(r"(?:\(|\[)(?:at|dot)(?:\)|\])"), "phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|([0-9]{3})([.-])[0-9]{3}\2[0-9]{4}")}
 #: Endings of domains, and area codes by their rule: the first digit is 2 to 9, and no code ends in 11.
 _GAZETTEER = {"email": re.compile(r"\b(?:com|org|net|edu|gov|info|de|fr|es|uk)$"), "phone": re.compile(r"\(?[2-9](?!11)[0-9]{2}")}
@@ -70,7 +72,7 @@ def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     """(start, kind, end, votes, shape) of further candidates that touch no exact span. Votes: one bit for each labeler."""
     found = []
     for kind, name in enumerate(KINDS):
-        if name not in _LOOSE or name == "email" and not ("at)" in text or "at]" in text or " dot " in text):
+        if name not in _LOOSE or name == "email" and not _AT.search(text):
             continue
         for m in _LOOSE[name].finditer(text):
             if all(m.end() <= a or b <= m.start() for a, _, b in taken):

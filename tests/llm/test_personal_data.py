@@ -3,7 +3,7 @@
 import random
 import re
 
-from sensorlake.llm.personal_data import _luhn, exact_spans, find_personal_data, reliabilities
+from sensorlake.llm.personal_data import _luhn, exact_spans, find_personal_data, loose_spans, reliabilities
 
 
 def plain(text):
@@ -39,3 +39,11 @@ def test_odd_rows(spark):
 def test_agreeing_labelers_count_more():
     sure = reliabilities({("a", 7): 80, ("a", 0): 20, ("b", 0): 90, ("b", 1): 10})
     assert sure["a", 7] > 0.9 > 0.5 > sure["b", 1]
+
+
+def test_every_form_of_a_disguised_address_is_judged():
+    """The addresses are made up."""
+    for at in (" at ", "(at)", " (at) ", "[at]", " [at] "):
+        for dot in (".", " dot ", "(dot)", " (dot) ", "[dot]"):
+            address = f"jane{at}example{dot}com"
+            assert [(a, b) for a, _, b, _, _ in loose_spans(f"mail: {address}", [])] == [(6, 6 + len(address))], address
