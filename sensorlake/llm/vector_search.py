@@ -1,8 +1,8 @@
 """Approximate nearest neighbours with a permutation index.
 
 A vector is represented by the order of its nearest pivots. It is posted in the inverted files of its first
-``posted`` pivots; a query visits the files of its first ``visited`` pivots. In a file, candidates are ranked by the footrule
-distance between the orders, the best are reranked by exact cosine, and each file sends on only its ``k`` nearest.
+``posted`` pivots; a query visits the files of its first ``visited`` pivots. It is compared by exact cosine with every
+vector there, which costs less than comparing the orders, and each file sends on only its ``k`` nearest.
 Large files are split into blocks, so one common vector can't fill a task.
 """
 
@@ -42,18 +42,6 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
     return np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1, kind="stable"), 1)
 
 
-def places(orders: np.ndarray, pivots: int) -> np.ndarray:
-    """By pivot, its place in each order; behind the end if it isn't in it."""
-    place = np.full((pivots, len(orders)), orders.shape[1], dtype=np.int16)
-    place[orders.T, np.arange(len(orders))] = np.arange(orders.shape[1], dtype=np.int16)[:, None]
-    return place
-
-
-def footrule(order: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Spearman's footrule, over the pivots of ``order``, between it and each order behind ``place``."""
-    return np.abs(place[order] - np.arange(len(order), dtype=np.int16)[:, None]).sum(0, dtype=np.int64)
-
-
 def padded(vectors: pd.Series, dims: int) -> np.ndarray:
     """A matrix of the vectors' first ``dims`` components, zeros where they are shorter."""
     if (vectors.map(len) == dims).all():
@@ -62,15 +50,14 @@ def padded(vectors: pd.Series, dims: int) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "vector", pivots: int = 256, order: int = 128,
-    posted: int = 3, visited: int = 64, rerank: int = 64, block: int = 4096, seed: int = 11,
+    vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "vector", pivots: int = 256,
+    posted: int = 3, visited: int = 64, block: int = 4096, seed: int = 11,
 ) -> DataFrame:
     """The ``k`` nearest rows found for every row where ``is_query`` holds, by cosine: query_id, rank, vec_id, score.
 
     Rows with a null, zero, null-holding or non-finite vector take no part, nor do vectors of another length than
     the query's. Ties go to the smaller id. Rows that repeat an id count once for each different vector. The pivots
-    are at most ``pivots`` vectors, drawn by hash; everything else covers all rows. Small files (up to
-    ``rerank`` candidates) are compared exactly.
+    are at most ``pivots`` vectors, drawn by hash; everything else covers all rows.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, id_col, vector_col)
@@ -79,7 +66,7 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dims = max(len(r[0]) for r in drawn)
     centres = _units(np.array([np.pad(r[0], (0, dims - len(r[0]))) for r in drawn])).astype(np.float32)
-    shared, length = spark.sparkContext.broadcast(centres), min(order, len(centres))
+    shared, length = spark.sparkContext.broadcast(centres), min(max(posted, visited), len(centres))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -91,25 +78,27 @@ def nearest(
     indexed = saved(rows.mapInPandas(index, "vec_id long, vector array<double>, near array<int>"), "permutation-index")
     sizes = {r[0]: r[1] for r in indexed.select(F.explode(F.slice("near", 1, posted)).alias("p")).groupBy("p").count().collect()}
     blocks = F.create_map(*[F.lit(x) for p, n in sizes.items() for x in (p, math.ceil(n / block))])
-    post = indexed.select("*", F.explode(F.slice("near", 1, posted)).alias("p")).withColumn("b", F.pmod(F.xxhash64("vec_id"), blocks[F.col("p")]).cast("int"))
-    asked = indexed.filter(is_query(F.col("vec_id"))).select("*", F.explode(F.slice("near", 1, visited)).alias("p")).filter(blocks[F.col("p")].isNotNull())
+    post = indexed.select("vec_id", "vector", F.explode(F.slice("near", 1, posted)).alias("p")).withColumn("b", F.pmod(F.xxhash64("vec_id"), blocks[F.col("p")]).cast("int"))
+    asked = indexed.filter(is_query(F.col("vec_id"))).select("vec_id", "vector", F.explode(F.slice("near", 1, visited)).alias("p")).filter(blocks[F.col("p")].isNotNull())
     asked = asked.withColumn("b", F.explode(F.sequence(F.lit(0), (blocks[F.col("p")] - 1).cast("int"))))
 
     def visit(queries: pd.DataFrame, file: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(file):
-            file = file.sort_values("vec_id", kind="stable", ignore_index=True)
-            ids, widths = file["vec_id"].to_numpy(), file["vector"].map(len).to_numpy()
-            place, units = places(np.stack(file["near"]), len(shared.value)), _units(padded(file["vector"], widths.max()))
-            for q, vector, order in zip(queries["vec_id"], queries["vector"], queries["near"], strict=True):
-                allowed = np.flatnonzero((ids != q) & (widths == len(vector)))
-                if len(allowed) > rerank:  # of equal distances, the smaller ids
-                    keys = footrule(order, place)[allowed] * len(ids) + allowed
-                    allowed = allowed[np.argpartition(keys, rerank)[:rerank]]
-                if len(allowed):
-                    scores = (units[allowed, : len(vector)] * _units(vector[None, :])).sum(1)
-                    best = np.lexsort((ids[allowed], -scores))[:k]
-                    found += zip([q] * len(best), ids[allowed[best]], scores[best], strict=True)
+            widths, lengths = file["vector"].map(len), queries["vector"].map(len)
+            for width in set(widths) & set(lengths):
+                ids, units = file["vec_id"][widths == width].to_numpy(), _units(np.stack(file["vector"][widths == width]))
+                alike = queries[lengths == width]
+                for start in range(0, len(alike), 256):
+                    some = alike.iloc[start : start + 256]
+                    vectors = _units(np.stack(some["vector"]))
+                    for q, vector, near in zip(some["vec_id"], vectors, vectors @ units.T, strict=True):
+                        near[ids == q] = -np.inf
+                        last = np.partition(near, -k)[-k] if len(near) > k else -np.inf
+                        close = np.flatnonzero(near >= max(last - 1e-9, -2))  # equal vectors' products may differ in the last bits
+                        scores = (units[close] * vector).sum(1)
+                        best = np.lexsort((ids[close], -scores))[:k]
+                        found += zip([q] * len(best), ids[close[best]], scores[best], strict=True)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     hits = asked.groupBy("p", "b").cogroup(post.groupBy("p", "b")).applyInPandas(visit, "query_id long, vec_id long, score double")

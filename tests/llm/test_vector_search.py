@@ -19,3 +19,14 @@ def test_small_tables_are_searched_exactly(spark):
         near = sorted((i for i in range(60) if i != q), key=lambda i: (-round(float(units[q] @ units[i]), 12), i))[:5]
         assert [got[q, rank] for rank in range(1, 6)] == near
     assert len(got) == 30
+
+
+def test_large_groups_of_close_vectors_are_compared_whole(spark):
+    """3,000 vectors around one point: their nearest pivots say little about which are nearest."""
+    made = 1 + 0.01 * np.random.default_rng(5).normal(size=(3000, 16))
+    table = spark.createDataFrame([*enumerate(made.tolist())], "vec_id long, vector array<double>")
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in nearest(table, lambda i: i % 300 == 0, visited=256).collect()}
+    units = made / np.linalg.norm(made, axis=1, keepdims=True)
+    for q in range(0, 3000, 300):
+        near = [i for i in np.argsort(-(units @ units[q])) if i != q][:5]
+        assert [got[q, rank] for rank in range(1, 6)] == near
