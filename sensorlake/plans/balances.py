@@ -11,11 +11,12 @@ from sensorlake.operators import reports
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
-from sensorlake.plans import common
+from sensorlake.plans import common, streams
 from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir
 from sensorlake.sources import messages as msg
 from sensorlake.sources import store, tables
+from sensorlake.streaming import jobs
 
 ALIGNED_COLUMNS = ("site", "day", *registry.BALANCE_SENSORS, "complete")
 REPORT_COLUMNS = ("site", "day", *bal.BALANCE_COLUMNS)
@@ -112,10 +113,9 @@ def consume_daily_feed(spark: SparkSession, daily_msgs: DataFrame, store_path: s
     parsed = msg.parse_daily(daily_msgs).where(~F.col("is_corrupt") & F.col("site").isNotNull())
     parsed = parsed.where(F.col("m_name").isin(list(registry.SENSORS)))
     batch = parsed.select("site", "m_name", "day", "the_timestamp", "window_daily_values", "arrival", "partition", "offset")
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(state_path)
-    state = spark.read.parquet(state_path)
+    batch = batch.withColumn("batch_id", F.lit(batch_id))
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path)
+    state = spark.read.schema(batch.schema).parquet(state_path)
     touched = batch.select("site").distinct()
     site_state = state.join(touched, "site", "left_semi")
     kept = latest_versions(
@@ -124,8 +124,28 @@ def consume_daily_feed(spark: SparkSession, daily_msgs: DataFrame, store_path: s
     store.upsert(feed_store_points(kept), store_path, replace=True)
 
 
-def daily_balance_consumer(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily consumer job run over the daily topic: the store rows it owns (aggregate and balance series)."""
-    root = run_dir(spark, "daily-consumer")
-    consume_daily_feed(spark, common.daily_messages(spark, folder), f"{root}/store", f"{root}/state", 0)
+def daily_feed_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    """One micro-batch of the daily topic: set bad messages aside in ``root/quarantine``, merge the others."""
+    batch = tables.spread_records(batch).persist()
+    try:
+        bad = msg.parse_daily(batch).where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw")
+        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(f"{root}/quarantine")
+        consume_daily_feed(spark, batch, f"{root}/store", f"{root}/state", batch_id)
+    finally:
+        batch.unpersist()
+
+
+def daily_balance_consumer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The daily consumer job run over the daily topic: the store rows it owns (aggregate and balance series).
+
+    Bad messages are set aside in ``root/quarantine``. With the ``root`` of an earlier run it goes on from
+    the position that run committed.
+    """
+    root = root or run_dir(spark, "daily-consumer")
+    source = streams.topic_stream_of(spark, folder, tables.DAILY_MESSAGES)
+    writer = source.writeStream.foreachBatch(lambda df, bid: daily_feed_batch(spark, df, root, bid))
+    q = writer.option("checkpointLocation", f"{root}/checkpoints/daily").trigger(availableNow=True).start()
+    jobs.run_to_end([q])
     return store.read_store(spark, f"{root}/store")

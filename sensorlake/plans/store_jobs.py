@@ -108,7 +108,8 @@ def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, ro
     """Build the whole series store under ``root`` from the main and late topics in one batch.
 
     The main topic is parsed and de-duplicated once and written as a readings
-    table (corrupt messages go to ``root/quarantine``); the raw, aggregate
+    table (corrupt messages go to ``root/quarantine``, those of the late topic
+    to ``root/late/quarantine``); the raw, aggregate
     and balance series are all computed from that table, so the JSON text,
     the costliest part of the work, is read once however many series use it.
     """
@@ -122,10 +123,14 @@ def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, ro
         "topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"
     ).write.mode("overwrite").parquet(f"{root}/readings")
     readings = spark.read.parquet(f"{root}/readings")
+    late = msg.parse_readings(late_msgs)
+    late.where(F.col("is_corrupt")).select("topic", "partition", "offset", "raw", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/late/quarantine")
     daily = daily_rollup(readings)
     points = (
         common.raw_points(readings)
-        .unionByName(common.late_points(msg.readings(late_msgs)))
+        .unionByName(common.late_points(msg.readings_of(late)))
         .unionByName(routing.daily_series(daily).select(*common.STORE_COLUMNS), allowMissingColumns=True)
         .unionByName(routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS), allowMissingColumns=True)
     )

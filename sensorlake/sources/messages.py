@@ -253,6 +253,7 @@ def parse_daily(messages: DataFrame) -> DataFrame:
         F.when(~corrupt, F.col("j.window_daily_values")).alias("window_daily_values"),
         "arrival",
         corrupt.alias("is_corrupt"),
+        F.when(corrupt, F.col("value")).alias("raw"),
     )
     return distinct_records(out)
 
