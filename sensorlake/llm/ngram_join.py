@@ -129,6 +129,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     Documents link when their sets of distinct ``size``-word shingles, A-Z lower-cased, have a Jaccard similarity of at least
     ``percent`` in a hundred. ``component_id`` is the smallest doc_id that links reach. Documents without words, null texts
     included, link with nothing. A null doc_id takes part but is never the smallest. An empty table gives an empty result.
+    Links are neither returned nor counted: documents that already share a component are not compared again.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = saved(shingle_sets(texts, size), "shingle-sets")
