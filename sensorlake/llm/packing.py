@@ -10,6 +10,7 @@ Pieces find their place by their rank among those of equal length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -31,26 +32,35 @@ SPLIT_SIMPLE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 SPLIT = SPLIT_SIMPLE.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
 
 
+def rank_file(vocabulary: str) -> str | None:
+    """The rank file (``.tiktoken``) of the same name beside a ``.json`` vocabulary, if there is one."""
+    ranks = vocabulary.removesuffix(".json") + ".tiktoken"
+    return ranks if os.path.exists(ranks) else None
+
+
 @cache
 def encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """Token ids of a text under a byte-level BPE ``.json`` vocabulary; strings of special tokens are ordinary text.
+    """Token ids of a text under a byte-level BPE ``.json`` vocabulary; where the text spells out a special token, it is that token.
 
-    A rank file of the same name (``.tiktoken``) beside it is read by the faster library; both give the same ids.
+    A rank file beside it is read by the faster library; both give the same ids.
     """
-    ranks = vocabulary.removesuffix(".json") + ".tiktoken"
-    if not os.path.exists(ranks):
+    ranks = rank_file(vocabulary)
+    if not ranks:
         from tokenizers import Tokenizer
 
         slow = Tokenizer.from_file(vocabulary)
-        slow.encode_special_tokens = True
+        slow.no_truncation()
+        slow.no_padding()
         return lambda text: slow.encode(text, add_special_tokens=False).ids
     import tiktoken
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    simple, full = (tiktoken.Encoding(name, pat_str=p, mergeable_ranks=merges, special_tokens={}) for name, p in (("simple", SPLIT_SIMPLE), ("full", SPLIT)))
+    with open(vocabulary, encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    simple, full = (tiktoken.Encoding(name, pat_str=p, mergeable_ranks=merges, special_tokens=special) for name, p in (("simple", SPLIT_SIMPLE), ("full", SPLIT)))
     double_space = re.compile(r"\s\s").search
-    return lambda text: (full if double_space(text) else simple).encode_ordinary(text)
+    return lambda text: (full if double_space(text) else simple).encode(text, allowed_special="all")
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:

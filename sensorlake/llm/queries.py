@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import WORD
 from sensorlake.llm.exact_dedup import exact_groups
+from sensorlake.llm.fill_in_middle import fill_in_middle, restored
 from sensorlake.llm.mixing import cycling_weights, mix
 from sensorlake.llm.ngram_join import near_duplicates
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.passages import remove_repeated_passages
 from sensorlake.llm.personal_data import KINDS, find_personal_data, joined
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
+from sensorlake.llm.token_counts import count_tokens
 from sensorlake.llm.toxicity import score_toxicity
 from sensorlake.llm.url_rules import judge_urls
 from sensorlake.llm.vector_search import nearest
@@ -104,3 +106,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur more than once."""
     return remove_repeated_bytes(table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and which ones have more than 1024."""
+    counts = count_tokens(table(spark, folder, "documents"), vocabulary())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    forms = fill_in_middle(table(spark, folder, "documents"))
+    return forms.select(
+        *forms.columns[:-1],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
