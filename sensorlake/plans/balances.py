@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import registry
 from sensorlake.operators import balance as bal
 from sensorlake.operators import reports
-from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import common, streams
@@ -95,20 +95,13 @@ def daily_balance_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return bal.balance_report(kept).select(*REPORT_COLUMNS)
 
 
-def feed_store_points(kept: DataFrame) -> DataFrame:
-    """Store points a daily feed owns: the eight aggregate series and the four balance series."""
-    aggr = routing.daily_series(kept).select(*common.STORE_COLUMNS)
-    balance = routing.balance_series(bal.balance_report(kept)).select(*common.STORE_COLUMNS)
-    return aggr.unionByName(balance)
-
-
 def consume_daily_feed(spark: SparkSession, daily_msgs: DataFrame, store_path: str, state_path: str, batch_id: int) -> None:
     """One run of the daily consumer: merge a batch of daily messages into the kept-row state and the store.
 
     The state keeps, per site, sensor and day, the row of latest arrival, so
     a replayed or repeated batch changes nothing. The balance of every site
     the batch touches is recomputed from the site's whole state, whose size
-    is one row per sensor and day, and upserted.
+    is one row per sensor and day, and upserted from the first touched day on.
     """
     parsed = msg.parse_daily(daily_msgs).where(~F.col("is_corrupt") & F.col("site").isNotNull())
     parsed = parsed.where(F.col("m_name").isin(list(registry.SENSORS)))
@@ -116,15 +109,15 @@ def consume_daily_feed(spark: SparkSession, daily_msgs: DataFrame, store_path: s
     batch = batch.withColumn("batch_id", F.lit(batch_id))
     batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(state_path)
     state = spark.read.schema(batch.schema).parquet(state_path)
-    touched = batch.select("site").distinct()
-    site_state = state.join(touched, "site", "left_semi")
+    changed = common.first_days(state.where(F.col("batch_id") == batch_id))
+    site_state = state.join(changed, "site", "left_semi")
     kept = latest_versions(
         site_state, ("site", "m_name", "day"), ("arrival", "partition", "offset"), ("the_timestamp", "window_daily_values")
     ).select("site", "m_name", "day", "the_timestamp", "window_daily_values")
-    store.upsert(feed_store_points(kept), store_path, replace=True)
+    store.upsert(common.refreshed_points(kept, changed), store_path, merged=True)
 
 
-def daily_feed_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+def daily_feed_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, store_path: str | None = None) -> None:
     """One micro-batch of the daily topic: set bad messages aside in ``root/quarantine``, merge the others."""
     batch = tables.spread_records(batch).persist()
     try:
@@ -132,11 +125,17 @@ def daily_feed_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id:
         bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(f"{root}/quarantine")
-        consume_daily_feed(spark, batch, f"{root}/store", f"{root}/state", batch_id)
+        consume_daily_feed(spark, batch, store_path or f"{root}/store", f"{root}/state", batch_id)
     finally:
         batch.unpersist()
 
 
+def start_daily_feed(spark: SparkSession, daily_msgs: DataFrame, root: str, store_path: str | None = None) -> StreamingQuery:
+    """Start consuming a stream of daily messages from the position that ``root`` has committed, up to what is there now."""
+    writer = daily_msgs.writeStream.foreachBatch(lambda df, bid: daily_feed_batch(spark, df, root, bid, store_path))
+    return writer.option("checkpointLocation", f"{root}/checkpoints/daily").trigger(availableNow=True).start()
+
+
 def daily_balance_consumer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The daily consumer job run over the daily topic: the store rows it owns (aggregate and balance series).
 
@@ -145,7 +144,5 @@ def daily_balance_consumer(spark: SparkSession, folder: str, root: str | None =
     """
     root = root or run_dir(spark, "daily-consumer")
     source = streams.topic_stream_of(spark, folder, tables.DAILY_MESSAGES)
-    writer = source.writeStream.foreachBatch(lambda df, bid: daily_feed_batch(spark, df, root, bid))
-    q = writer.option("checkpointLocation", f"{root}/checkpoints/daily").trigger(availableNow=True).start()
-    jobs.run_to_end([q])
+    jobs.run_to_end([start_daily_feed(spark, source, root)])
     return store.read_store(spark, f"{root}/store")

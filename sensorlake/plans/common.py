@@ -130,3 +130,20 @@ def kept_daily_rows(daily_msgs: DataFrame) -> DataFrame:
         keep=("the_timestamp", "window_daily_values"),
     )
     return kept.select("site", "m_name", "day", "the_timestamp", "window_daily_values")
+
+
+def first_days(daily: DataFrame) -> DataFrame:
+    """Each site's earliest day in ``daily``: (site, first)."""
+    return daily.groupBy("site").agg(F.min("day").alias("first"))
+
+
+def refreshed_points(daily: DataFrame, changed: DataFrame) -> DataFrame:
+    """Aggregate and balance points of changed sites, from each site's first changed day on; earlier days stay as stored.
+
+    ``daily`` holds all daily rows, ``changed`` the output of :func:`first_days` for those that are new.
+    """
+    rows = daily.join(changed, "site", "left_semi")
+    points = routing.daily_series(rows).select(*STORE_COLUMNS).unionByName(
+        routing.balance_series(bal.balance_report(rows)).select(*STORE_COLUMNS)
+    )
+    return points.join(changed, "site").where(F.col("ts") >= F.col("first")).select(*STORE_COLUMNS)

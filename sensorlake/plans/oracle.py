@@ -84,8 +84,8 @@ daily AS (
 )"""
 
 
-def _balance_ctes(daily: str) -> str:
-    """CTEs ``aligned`` and ``report`` over a CTE of daily rows named ``daily``-like ``{daily}``."""
+def _balance_ctes(daily: str, prefix: str = "") -> str:
+    """CTEs ``aligned`` and ``report``, their names after ``prefix``, over a CTE of daily rows named ``{daily}``."""
     sensors = ["Etot", "HVAC1", "HVAC2", "MiAC1", "MiAC2", "Wtot", "W1"]
     pivot = ",\n         ".join(
         f"max(CASE WHEN m_name = '{s}' THEN window_daily_values END) AS d_{s}" for s in sensors
@@ -97,19 +97,19 @@ def _balance_ctes(daily: str) -> str:
     )
     complete = " AND ".join(f"d_{s} IS NOT NULL" for s in sensors)
     return f"""
-grid AS (
+{prefix}grid AS (
   SELECT site, day,
          {pivot}
   FROM {daily} WHERE m_name IN {_SENSORS}
   GROUP BY site, day
 ),
-aligned AS (
+{prefix}aligned AS (
   SELECT site, day,
          {carried},
          ({complete}) AS complete
-  FROM grid
+  FROM {prefix}grid
 ),
-report AS (
+{prefix}report AS (
   SELECT site, day, Etot_DailyDiff, Wtot_DailyDiff,
          Etot_DailyDiff - HVAC1 - HVAC2 - MiAC1 - MiAC2 AS Etot_AggDayRest,
          Wtot_DailyDiff - W1 AS Wtot_AggDayRest,
@@ -117,7 +117,7 @@ report AS (
   FROM (SELECT *,
                Etot - coalesce(lag(Etot) OVER (PARTITION BY site ORDER BY day), 0.0) AS Etot_DailyDiff,
                Wtot - coalesce(lag(Wtot) OVER (PARTITION BY site ORDER BY day), 0.0) AS Wtot_DailyDiff
-        FROM aligned)
+        FROM {prefix}aligned)
 )"""
 
 
@@ -377,6 +377,33 @@ WHERE k = 1""",
     "late_series_consumer": f"WITH {STORE}\nSELECT * FROM late_points",
     "series_store_backfill": f"WITH {STORE}\nSELECT * FROM store",
     "incremental_series_upsert": f"WITH {STORE}\nSELECT * FROM store",
+    "store_compaction": f"WITH {STORE}\nSELECT * FROM store",
+    "stream_resume": f"WITH {STORE}\nSELECT * FROM raw_points UNION ALL SELECT * FROM late_points",
+    "parallel_store_writers": f"""WITH {STORE}, {FEED}, {_balance_ctes('kept', 'feed_')}
+SELECT * FROM raw_points UNION ALL SELECT * FROM late_points
+UNION ALL
+SELECT site, m_name || '_aggr', m_name, day, window_daily_values FROM kept WHERE m_name NOT IN ('Etot', 'Wtot')
+UNION ALL
+SELECT site, series, series, day, value
+FROM feed_report UNPIVOT (value FOR series IN (Etot_DailyDiff, Wtot_DailyDiff, Etot_AggDayRest, Wtot_AggDayRest))""",
+    "series_summary_store": f"""WITH {STORE},
+periods AS (SELECT *, unnest(['hour', 'day', 'month']) AS resolution FROM store)
+SELECT site, series, resolution, date_trunc(resolution, ts) AS start, count(*) AS points, count(value) AS filled,
+       sum(value) AS total, min(value) AS min_value, max(value) AS max_value, max(ts) AS last_ts,
+       last({{'v': value}} ORDER BY ts).v AS last_value
+FROM periods GROUP BY ALL""",
+    "stream_watermark_report": f"""WITH {READINGS},
+good AS (SELECT date_trunc('day', m_timestamp) AS day, arrival FROM main_parsed WHERE NOT is_corrupt),
+closings AS (
+  SELECT d.day, (SELECT min(g.arrival) FROM good g WHERE g.day > d.day) AS closed_at FROM (SELECT DISTINCT day FROM good) d
+)
+SELECT site, m_name, day, count(*) AS readings,
+       count(*) FILTER (WHERE closed_at IS NULL OR arrival <= closed_at) AS counted,
+       count(*) FILTER (WHERE arrival > closed_at) AS dropped
+FROM (SELECT *, date_trunc('day', m_timestamp) AS day FROM readings WHERE m_name IN {_SENSORS} AND m_value IS NOT NULL)
+JOIN closings USING (day) GROUP BY ALL""",
+    "stream_balance_closed_days": f"""WITH {BALANCE}
+SELECT * FROM report WHERE day < (SELECT date_trunc('day', max(m_timestamp)) FROM main_parsed WHERE NOT is_corrupt)""",
     "scan_series": f"WITH {STORE}\nSELECT site, ts, value FROM store WHERE series = 'TH1_raw'",
     "filter_time_range": f"""WITH {STORE}
 SELECT * FROM store WHERE ts BETWEEN TIMESTAMP '2024-02-01 00:00:00' AND TIMESTAMP '2024-02-07 23:45:00'""",

@@ -11,6 +11,8 @@ of them, and the balance of a touched site is recomputed from its daily rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,12 @@ from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_partials, daily_rollup, finish_partials, merge_partials
 from sensorlake.operators.versions import latest_versions
-from sensorlake.plans import common, streams
+from sensorlake.plans import balances, common, streams
 from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir, use_utc
-from sensorlake.sources import cells, store, tables
+from sensorlake.sources import cells, store, summaries, tables
 from sensorlake.sources import messages as msg
+from sensorlake.streaming import jobs
 
 INCREMENT_CUT = datetime(2024, 2, 15, tzinfo=timezone.utc)
 
@@ -45,7 +48,7 @@ def store_raw(spark: SparkSession, folder: str) -> DataFrame:
 def store_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the eight daily aggregate series, keyed by midnight, into an empty store."""
     path = f"{run_dir(spark, 'store-daily')}/store"
-    store.upsert(routing.daily_series(daily_all_sensors(spark, folder)), path, replace=True)
+    store.upsert(routing.daily_series(daily_all_sensors(spark, folder)), path, merged=True)
     return store.read_store(spark, path)
 
 
@@ -53,7 +56,7 @@ def store_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the four difference and residual series into an empty store."""
     path = f"{run_dir(spark, 'store-balance')}/store"
     report = bal.balance_report(daily_all_sensors(spark, folder))
-    store.upsert(routing.balance_series(report), path, replace=True)
+    store.upsert(routing.balance_series(report), path, merged=True)
     return store.read_store(spark, path)
 
 
@@ -75,8 +78,8 @@ def merge_batch(
     ``root/store`` is the series store, ``root/partials`` the daily partial
     state, one partition per batch id: writing a batch id again replaces its
     partials, so a replayed batch is not counted twice. Raw and late points
-    are upserted by arrival order; the days and sites the batch touches get
-    their aggregates and balance recomputed.
+    are upserted by arrival order; the sites the batch touches get their
+    aggregates and balance recomputed from the first touched day on.
     """
     use_utc(spark)
     store_path = f"{root}/store"
@@ -92,16 +95,10 @@ def merge_batch(
     part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         partials_path
     )
-    this_batch = spark.read.parquet(partials_path).where(F.col("batch_id") == batch_id)
-    touched_sites = this_batch.select("site").distinct()
-    all_partials = spark.read.parquet(partials_path).join(touched_sites, "site", "left_semi")
-    daily = finish_partials(merge_partials(all_partials))
-    daily = daily.checkpoint(eager=True)
-    # Aggregates of every day of the touched sites, and their balance from the first day on.
-    points = routing.daily_series(daily).select(*common.STORE_COLUMNS).unionByName(
-        routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS)
-    )
-    store.upsert(points, store_path, replace=True)
+    partials = spark.read.parquet(partials_path)
+    changed = common.first_days(partials.where(F.col("batch_id") == batch_id))
+    daily = finish_partials(merge_partials(partials.join(changed, "site", "left_semi")))
+    store.upsert(common.refreshed_points(daily, changed), store_path, merged=True)
 
 
 def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, root: str) -> DataFrame:
@@ -134,8 +131,8 @@ def backfill(spark: SparkSession, main_msgs: DataFrame, late_msgs: DataFrame, ro
         .unionByName(routing.daily_series(daily).select(*common.STORE_COLUMNS), allowMissingColumns=True)
         .unionByName(routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS), allowMissingColumns=True)
     )
-    store.write_store(points, f"{root}/store")
-    return store.read_store(spark, f"{root}/store", merged=True)
+    store.upsert(points, f"{root}/store", merged=True)
+    return store.read_store(spark, f"{root}/store")
 
 
 def series_store_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,15 +141,70 @@ def series_store_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(spark, common.main_messages(spark, folder), common.late_messages(spark, folder), root)
 
 
-def incremental_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Build a store from the messages before the cut, merge the rest, and return the merged store."""
-    root = run_dir(spark, "incremental")
+def _incremental_store(spark: SparkSession, folder: str, root: str | None = None, after_run: Callable[[], object] = lambda: None) -> str:
+    """Path of a store built from the messages before the cut, with the rest merged into it; ``after_run`` is called after each step."""
+    root = root or run_dir(spark, "incremental")
     main = common.main_messages(spark, folder)
     late = common.late_messages(spark, folder)
     cut = F.lit(INCREMENT_CUT)
     merge_batch(spark, main.where(F.col("timestamp") < cut), late.where(F.col("timestamp") < cut), root, 0)
+    after_run()
     merge_batch(spark, main.where(F.col("timestamp") >= cut), late.where(F.col("timestamp") >= cut), root, 1)
-    return store.read_store(spark, f"{root}/store")
+    after_run()
+    return f"{root}/store"
+
+
+def incremental_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a store from the messages before the cut, merge the rest, and return the merged store."""
+    return store.read_store(spark, _incremental_store(spark, folder))
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The incrementally built store after its small files were merged: the same points in fewer, sorted files."""
+    path = _incremental_store(spark, folder)
+    store.compact(spark, path)
+    return store.read_store(spark, path)
+
+
+def series_summary_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly, daily and monthly summaries kept up to date while the store is built in two runs."""
+    root = run_dir(spark, "summaries")
+    path = f"{root}/summaries"
+    _incremental_store(spark, folder, root, after_run=lambda: summaries.refresh(spark, f"{root}/store", path))
+    return summaries.read_summaries(spark, path).select(*summaries.KEY, *summaries.MEASURES)
+
+
+def parallel_store_writers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A backfill of older messages and the raw, daily and late consumers, all writing to one new store at the same time.
+
+    The raw consumer is stopped and started again while the others go on. Bad messages are set aside below each writer's folder.
+    """
+    root = root or run_dir(spark, "parallel-writers")
+    path = f"{root}/store"
+    cut = F.lit(INCREMENT_CUT)
+
+    def history() -> None:
+        older = msg.parse_readings(common.main_messages(spark, folder).where(F.col("timestamp") < cut)).persist()
+        try:
+            older.where("is_corrupt").write.mode("overwrite").parquet(f"{root}/history/quarantine")
+            store.upsert(routing.raw_series(msg.readings_of(older, names=registry.SENSORS)), path)
+        finally:
+            older.unpersist()
+
+    def start_raw():
+        newer = streams.topic_stream_of(spark, folder, tables.SENSOR_MESSAGES).where(F.col("timestamp") >= cut)
+        return jobs.start_raw_branch(spark, newer, f"{root}/raw", f"{root}/raw/checkpoint", store_path=path)
+
+    with ThreadPoolExecutor(1) as pool:
+        backfilled = pool.submit(history)
+        raw = start_raw()
+        daily = balances.start_daily_feed(spark, streams.topic_stream_of(spark, folder, tables.DAILY_MESSAGES), f"{root}/daily", path)
+        late_topic = streams.topic_stream_of(spark, folder, tables.LATE_MESSAGES)
+        late = jobs.start_late_branch(spark, late_topic, f"{root}/late", f"{root}/late/checkpoint", store_path=path)
+        raw.stop()
+        jobs.run_to_end([start_raw(), daily, late])
+        backfilled.result()
+    return store.read_store(spark, path)
 
 
 def raw_series_consumer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -180,7 +232,7 @@ def legacy_cells_import(spark: SparkSession, folder: str) -> DataFrame:
     points = cells.from_cells(raw_cells)
     # Two cells of one series that read as the same time: the greater row key wins.
     kept = latest_versions(points, ("site", "series", "ts"), ("row_key",), ("name", "value"))
-    store.upsert(kept.select(*common.STORE_COLUMNS), f"{root}/store")
+    store.upsert(kept.select(*common.STORE_COLUMNS), f"{root}/store", merged=True)
     return store.read_store(spark, f"{root}/store")
 
 

@@ -8,14 +8,24 @@ run again with the same ``root``, it goes on from the last committed position.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake import registry
+from sensorlake.operators import closing
+from sensorlake.operators.balance import BALANCE_COLUMNS
+from sensorlake.operators.rollup import daily_partials
 from sensorlake.plans import common
-from sensorlake.session import run_dir, use_utc
+from sensorlake.session import run_dir, use_utc, written
+from sensorlake.sources import messages as msg
 from sensorlake.sources import store, tables
-from sensorlake.streaming import jobs
+from sensorlake.streaming import jobs, replay
 
-STORE_COLUMNS = common.STORE_COLUMNS
+#: Where the restart job stops its branches for the first time.
+RESUME_CUT = datetime(2024, 2, 15, tzinfo=timezone.utc)
+REPLAY_DAYS = 7
 
 
 def topic_stream_of(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,3 +83,75 @@ def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_to_end([q])
     daily = jobs.read_daily_state(spark, root)
     return daily.select("site", "m_name", "day", "the_timestamp", "window_daily_values")
+
+
+def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """What the zero-delay watermark let through when the input topic is replayed week by week.
+
+    One row per site, sensor and day that the stream has closed: ``readings`` there are in the topic, ``counted`` on the stream,
+    and ``dropped`` as they came after the day had closed. Days that are still open have lost nothing and give no row.
+    """
+    use_utc(spark)
+    root = run_dir(spark, "stream-watermark")
+    messages = common.main_messages(spark, folder)
+    schema = tables.message_schema(spark, folder, tables.SENSOR_MESSAGES)
+    for start, end in replay.periods(messages, REPLAY_DAYS):
+        replay.land(messages, f"{root}/landing", start, end)
+        source = jobs.topic_files(spark, f"{root}/landing", schema)
+        jobs.run_to_end([jobs.start_daily_branch(spark, source, root, f"{root}/checkpoints/daily")])
+    keys = ["site", "m_name", "day"]
+    streamed = jobs.read_daily_state(spark, root).select(*keys, F.col("n").alias("counted"))
+    # A day is closed for all sites and sensors at once; where none of its readings was counted, the stream has no row.
+    closed_before = streamed.agg(F.max("day")).first()[0]
+    batch = daily_partials(msg.readings(messages, names=registry.SENSORS)).select(*keys, F.col("n").alias("readings"))
+    joined = batch.where(F.col("day") <= F.lit(closed_before).cast("timestamp")).join(streamed, keys, "left")
+    counted = F.coalesce("counted", F.lit(0))
+    return joined.select(*keys, "readings", counted.alias("counted"), (F.col("readings") - counted).alias("dropped"))
+
+
+def stream_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly which readings a stream without delay drops from its daily rollup, per site, sensor and day.
+
+    Messages count one by one in order of arrival, so batches play no part. They are parsed once, into a table without their text.
+    """
+    parsed = msg.parse_readings(common.main_messages(spark, folder)).where(~F.col("is_corrupt"))
+    good = written(parsed.drop("raw", "reason"), "good-messages")
+    readings = msg.readings_of(good, names=registry.SENSORS).where(F.col("m_value").isNotNull())
+    return closing.watermark_report(closing.with_closing(readings, closing.closing_times(good)))
+
+
+def _balance_stream(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
+    root = root or run_dir(spark, "stream-balance")
+    source = topic_stream_of(spark, folder, tables.SENSOR_MESSAGES)
+    jobs.run_to_end([jobs.start_balance_branch(spark, source, root, f"{root}/checkpoints/balance")])
+    return jobs.closed_balance(spark, root)
+
+
+def stream_balance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Alignment, meter differences and rests of every closed day, kept current by the stream across batches and restarts."""
+    return _balance_stream(spark, folder, root)
+
+
+def stream_balance_closed_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The balance that the stream keeps, equal to the batch balance on every closed day, however late readings came."""
+    return _balance_stream(spark, folder, root).select("site", "day", *BALANCE_COLUMNS)
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and late branches stopped after the messages before the cut, then started again on the same checkpoints for the others.
+
+    Both branches write to one store at the same time. Returned is the store in the end.
+    """
+    root = run_dir(spark, "stream-resume")
+    branches = (
+        (tables.SENSOR_MESSAGES, common.main_messages(spark, folder), jobs.start_raw_branch),
+        (tables.LATE_MESSAGES, common.late_messages(spark, folder), jobs.start_late_branch),
+    )
+    for period in ({"end": RESUME_CUT}, {"start": RESUME_CUT}):
+        running = []
+        for name, messages, start_branch in branches:
+            replay.land(messages, f"{root}/landing/{name}", **period)
+            source = jobs.topic_files(spark, f"{root}/landing/{name}", tables.message_schema(spark, folder, name))
+            running.append(start_branch(spark, source, root, f"{root}/checkpoints/{name}"))
+        jobs.run_to_end(running)
+    return store.read_store(spark, f"{root}/store")

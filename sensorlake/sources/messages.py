@@ -37,8 +37,7 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# m_name must be a JSON string: its key is followed by an opening quote.
-_NAME_IS_STRING = r'"m_name"\s*:\s*"'
+_NAME_KEY = '"m_name"'
 
 PARSED_COLUMNS = (
     "topic",
@@ -72,12 +71,14 @@ def _once(*cols: Column) -> Column:
 
 
 def name_is_string(value: Column) -> Column:
-    """Whether the message's m_name is a JSON string; the common spellings are found without a regex."""
-    return (
-        value.contains('"m_name": "')
-        | value.contains('"m_name":"')
-        | value.rlike(_NAME_IS_STRING)
-    )
+    """Whether the message's own m_name is a JSON string, whatever objects inside it hold.
+
+    Where the key occurs once and in a common spelling, the text tells; others are parsed with their types.
+    """
+    once = F.substring_index(value, _NAME_KEY, 2) == value
+    common = once & (value.contains(f"{_NAME_KEY}: \"") | value.contains(f"{_NAME_KEY}:\""))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.m_name", "variant"))
+    return F.when(common, F.lit(True)).otherwise(F.coalesce(kind == "STRING", F.lit(False)))
 
 
 def one_object(value: Column) -> Column:

@@ -11,6 +11,10 @@ each its own streaming query with its own checkpoint:
   each window once when the watermark passes its end, and keeps the aggregate
   and balance series of the touched sites current.
 
+The balance branch keeps every site's balance right for closed days without
+dropping anything: readings that come after their day has closed correct it
+and the days after it.
+
 The late channel is filed continuously into the two late series, again
 without a watermark. Sources are Kafka topics (:func:`sensorlake.sources.tables.topic_stream`)
 or folders of topic dumps (:func:`topic_files`); every sink writes through
@@ -30,9 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import registry
+from sensorlake.functions.timefmt import day_start
 from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
-from sensorlake.operators.rollup import finish_partials
+from sensorlake.operators.rollup import daily_rollup, finish_partials
+from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import common
 from sensorlake.session import use_utc
 from sensorlake.sources import messages as msg
@@ -66,26 +72,32 @@ def _batch_quarantine(parsed: DataFrame, root: str, batch_id: int) -> None:
     ).partitionBy("batch_id").parquet(f"{root}/quarantine")
 
 
-def raw_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+def raw_batch(
+    spark: SparkSession, batch: DataFrame, root: str, batch_id: int, store_path: str | None = None, compact_every: int | None = None
+) -> None:
     """One micro-batch of the raw branch: quarantine bad messages, upsert registered readings.
 
-    The batch is parsed once and kept for the two writes that use it.
+    The batch is parsed once and kept for the two writes that use it. After every ``compact_every`` batches, the
+    small files that they left in the store are merged.
     """
+    store_path = store_path or f"{root}/store"
     parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, root, batch_id)
         r = msg.readings_of(parsed, names=registry.SENSORS)
-        store.upsert(routing.raw_series(r), f"{root}/store")
+        store.upsert(routing.raw_series(r), store_path)
     finally:
         parsed.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        store.compact(spark, store_path)
 
 
-def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+def late_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int, store_path: str | None = None) -> None:
     """One micro-batch of the late channel: quarantine bad messages, file and upsert the late readings."""
     parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, f"{root}/late", batch_id)
-        store.upsert(routing.late_series(msg.readings_of(parsed)), f"{root}/store")
+        store.upsert(routing.late_series(msg.readings_of(parsed)), store_path or f"{root}/store")
     finally:
         parsed.unpersist()
 
@@ -133,7 +145,8 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
     Closed windows are final, so the daily table is their union. It is
     written per batch id (a replay overwrites its own batch), then the
     balance of each touched site is recomputed over its daily rows, which are
-    one per sensor and day, and the aggregate and balance series upserted.
+    one per sensor and day, and both kinds of series are upserted from the
+    first day on that the batch has closed.
     """
     registered = windows.where(F.col("m_name").isin(list(registry.SENSORS)) & (F.col("n") > 0))
     daily_rows = finish_partials(registered, keep=("n",))
@@ -141,12 +154,8 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(f"{root}/daily")
     state = read_daily_state(spark, root)
-    touched = state.where(F.col("batch_id") == batch_id).select("site").distinct()
-    daily = state.join(touched, "site", "left_semi").drop("batch_id", "n")
-    points = routing.daily_series(daily).select(*common.STORE_COLUMNS).unionByName(
-        routing.balance_series(bal.balance_report(daily)).select(*common.STORE_COLUMNS)
-    )
-    store.upsert(points, f"{root}/store", replace=True)
+    changed = common.first_days(state.where(F.col("batch_id") == batch_id))
+    store.upsert(common.refreshed_points(state.drop("batch_id", "n"), changed), f"{root}/store", merged=True)
 
 
 def read_daily_state(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +163,61 @@ def read_daily_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DAILY_STATE_SCHEMA).parquet(f"{root}/daily")
 
 
+READING_COLUMNS = (*msg.RECORD_KEY, "site", "m_name", "m_value", "m_timestamp")
+BALANCE_SCHEMA = (
+    "site STRING, day TIMESTAMP, "
+    + ", ".join(f"{s} DOUBLE" for s in (*registry.BALANCE_SENSORS, *registry.BALANCE_SERIES))
+    + ", complete BOOLEAN, batch_id INT"
+)
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write a batch's rows to a table partitioned by batch; a replayed batch replaces its own."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_id", *partition_by
+    ).parquet(path)
+
+
+def balance_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    """One micro-batch of the balance branch: no reading is dropped, however late it is.
+
+    The readings are kept by day, so that a record delivered again in a later batch still counts once. The site-days that the batch
+    touches are rolled up anew from all their readings, and the balance of each touched site from its first such day on.
+    """
+    parsed = msg.parse_readings(tables.spread_records(batch)).persist()
+    try:
+        _batch_quarantine(parsed, root, batch_id)
+        # Every good message moves the clock, also one of an unknown site or sensor.
+        _write_batch(parsed.agg(F.max("m_timestamp").alias("latest")), f"{root}/clock", batch_id)
+        counted = msg.readings_of(parsed, names=registry.SENSORS).where(F.col("m_value").isNotNull())
+        by_day = counted.select(*READING_COLUMNS, F.date_format("m_timestamp", "yyyy-MM-dd").alias("on"))
+        _write_batch(by_day.hint("rebalance", "on"), f"{root}/readings", batch_id, "on")
+    finally:
+        parsed.unpersist()
+    readings = spark.read.schema(by_day.withColumn("batch_id", F.lit(batch_id)).schema).parquet(f"{root}/readings")
+    touched = readings.where(F.col("batch_id") == batch_id).select("site", "on").distinct()
+    # At most one entry for each calendar day; it leaves out the folders of all other days.
+    days = [row["on"] for row in touched.select("on").distinct().collect()]
+    again = msg.distinct_records(readings.where(F.col("on").isin(days)).join(touched, ["site", "on"], "left_semi"))
+    _write_batch(daily_rollup(again), f"{root}/daily", batch_id)
+    daily = spark.read.schema(DAILY_STATE_SCHEMA).parquet(f"{root}/daily").drop("n")
+    changed = common.first_days(daily.where(F.col("batch_id") == batch_id))
+    state = latest_versions(
+        daily.join(changed, "site", "left_semi"), ("site", "m_name", "day"), ("batch_id",), ("the_timestamp", "window_daily_values")
+    )
+    balance = bal.balance(bal.align(state)).join(changed, "site").where(F.col("day") >= F.col("first")).drop("first")
+    _write_batch(balance, f"{root}/balance", batch_id)
+
+
+def closed_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Aligned values and balance of every site on the days that the balance branch has seen the end of."""
+    latest = spark.read.schema("latest TIMESTAMP, batch_id INT").parquet(f"{root}/clock").agg(F.max("latest")).first()[0]
+    rows = spark.read.schema(BALANCE_SCHEMA).parquet(f"{root}/balance")
+    columns = tuple(c for c in rows.columns if c not in ("site", "day", "batch_id"))
+    closed = rows.where(F.col("day") < day_start(F.lit(latest).cast("timestamp")))
+    return latest_versions(closed, ("site", "day"), ("batch_id",), columns).drop("batch_id")
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -169,12 +233,14 @@ def start_raw_branch(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    store_path: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start the raw branch: every micro-batch merged into ``root/store`` by arrival order."""
+    """Start the raw branch: every micro-batch merged into the store (``root/store`` by default) by arrival order."""
     use_utc(spark)
-    writer = messages.writeStream.foreachBatch(lambda df, bid: raw_batch(spark, df, root, bid)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = messages.writeStream.foreachBatch(
+        lambda df, bid: raw_batch(spark, df, root, bid, store_path, compact_every)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
@@ -205,10 +271,27 @@ def start_late_branch(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    store_path: str | None = None,
 ) -> StreamingQuery:
     """Start the late channel: every micro-batch filed into the late series, with no watermark."""
     use_utc(spark)
-    writer = late_messages.writeStream.foreachBatch(lambda df, bid: late_batch(spark, df, root, bid)).option(
+    writer = late_messages.writeStream.foreachBatch(lambda df, bid: late_batch(spark, df, root, bid, store_path)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def start_balance_branch(
+    spark: SparkSession,
+    messages: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the balance branch: read its result with :func:`closed_balance`."""
+    use_utc(spark)
+    writer = messages.writeStream.foreachBatch(lambda df, bid: balance_batch(spark, df, root, bid)).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, available_now, processing_time).start()

@@ -26,6 +26,9 @@ CASES = [
     ("digits", "gw-1", '{"m_name": "TH1", "m_value": 1.5, "m_timestamp": "1704067200"}'),
     ("quoted", "gw-1", '{"m_name": "TH1", "m_value": "1.5", "m_timestamp": "2024-01-01 00:00:00"}'),
     ("number_name", "gw-1", '{"m_name": 7, "m_value": 1.5, "m_timestamp": "2024-01-01 00:00:00"}'),
+    ("number_name_text_inside", "gw-1", '{"m_name": 5, "meta": {"m_name": "x"}, "m_timestamp": "2024-01-01 00:00:00"}'),
+    ("text_name_number_inside", "gw-1", '{"meta": {"m_name": 5}, "m_name"  : "TH1", "m_timestamp": "2024-01-01 00:00:00"}'),
+    ("name_only_inside", "gw-1", '{"meta": {"m_name": "x"}, "m_timestamp": "2024-01-01 00:00:00"}'),
     ("no_name", "gw-1", '{"m_value": 1.5, "m_timestamp": "2024-01-01 00:00:00"}'),
     ("array", "gw-1", "[1, 2]"),
     ("null_text", "gw-1", None),
@@ -52,12 +55,15 @@ def test_good_messages_parse(spark):
     assert got["no_value"]["m_value"] is None and not got["no_value"]["is_corrupt"]
     assert got["null_value"]["m_value"] is None and not got["null_value"]["is_corrupt"]
     assert got["extra"]["m_name"] == "MIAC1"
+    assert got["text_name_number_inside"]["m_name"] == "TH1"
 
 
 def test_corrupt_messages_get_first_reason(spark):
     got = by_case(spark)
     expected = {
         "cut": "bad_json",
+        "number_name_text_inside": "bad_json",
+        "name_only_inside": "bad_json",
         "array": "bad_json",
         "null_text": "bad_json",
         "number_name": "bad_json",
@@ -79,7 +85,7 @@ def test_corrupt_messages_get_first_reason(spark):
 def test_quarantine_includes_missing_site(spark):
     q = {r["offset"]: r["reason"] for r in msg.quarantine(topic(spark, CASES)).collect()}
     assert q[len(CASES) - 1] == "no_site"
-    assert len(q) == 10
+    assert len(q) == 12
 
 
 def test_copies_count_once(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import serving
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans.serving_jobs import answer_requests
-from sensorlake.sources import store
+from sensorlake.sources import commits, store
 from tests.compare import close
 
 T0 = datetime(2024, 1, 1)
@@ -68,8 +70,8 @@ def test_upsert_leaves_other_series_alone(spark):
     computed = spark.createDataFrame(
         [("gw-1", "Etot_DailyDiff", "Etot_DailyDiff", T0, 5.0)], "site STRING, series STRING, name STRING, ts TIMESTAMP, value DOUBLE"
     )
-    store.upsert(computed, path, replace=True)
-    store.upsert(computed.withColumn("value", F.lit(7.0)), path, replace=True)
+    store.upsert(computed, path)
+    store.upsert(computed.withColumn("value", F.lit(7.0)), path)
     got = {(r["series"], r["site"]): r["value"] for r in store.read_store(spark, path).collect()}
     assert got[("Etot_DailyDiff", "gw-1")] == 7.0
     assert got[("TH1_raw", "gw-1")] == 21.0 and got[("TH1_raw", "gw-2")] == 30.0
@@ -200,12 +202,72 @@ def test_interrupted_upsert_loses_nothing(spark):
     assert store_rows(spark, path) == sorted(map(tuple, latest_versions(pts).select(*store.POINT_COLUMNS).collect()), key=repr)
 
 
+def files_of(spark, path):
+    """The files behind a store's current points."""
+    rows = commits.read(spark, path, store.STORE_SCHEMA, store.PARTITION_COLUMNS)
+    return {r[0] for r in rows.select("_metadata.file_path").distinct().collect()}
+
+
 def test_compacted_store_has_the_same_points_and_takes_updates(spark):
-    root = tempfile.mkdtemp(prefix="store-")
-    store.upsert(sample_points(spark).where("offset != 5"), f"{root}/old")
-    store.upsert(sample_points(spark), f"{root}/old")
-    store.compact(spark, f"{root}/old", f"{root}/new")
-    assert store_rows(spark, f"{root}/new") == store_rows(spark, f"{root}/old")
-    assert store.read_store(spark, f"{root}/new", merged=True).count() == 3
-    store.upsert(sample_points(spark).where("offset = 1"), f"{root}/new")  # an older version changes nothing
-    assert store_rows(spark, f"{root}/new") == store_rows(spark, f"{root}/old")
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    pts = sample_points(spark)
+    store.upsert(pts.where("offset < 3 AND site = 'gw-1'"), path)
+    store.upsert(pts.where("offset != 5"), path)
+    store.upsert(pts.where("site = 'gw-1'"), path)
+    before, files = store_rows(spark, path), files_of(spark, path)
+    assert store.compact(spark, path) == 2  # February's only file stays
+    assert store_rows(spark, path) == before == sorted(map(tuple, latest_versions(pts).select(*store.POINT_COLUMNS).collect()), key=repr)
+    assert len(files_of(spark, path)) == 3 and len(files_of(spark, path) & files) == 1
+    assert len(commits.unused(spark, path)) == 2
+    assert store.compact(spark, path) == 0
+    store.upsert(pts.where("offset = 1"), path)  # an older version changes nothing
+    assert store_rows(spark, path) == before
+
+
+def test_compaction_stopped_before_its_commit_changes_nothing(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    for _ in range(2):
+        store.upsert(sample_points(spark), path)
+    before, files = store_rows(spark, path), files_of(spark, path)
+
+    def stopped(self, *args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "createDataFrame", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.compact(spark, path)
+    assert store_rows(spark, path) == before and files_of(spark, path) == files
+    assert store.compact(spark, path) == 3 and store_rows(spark, path) == before
+
+
+def test_writers_at_the_same_time_lose_nothing(spark):
+    """Two upserts of very different size and a compaction run at once, again and again."""
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    store.upsert(sample_points(spark).where("site = 'none'"), path)
+
+    def write(series, first, n):
+        rows = spark.range(first, first + n).selectExpr("'gw-1' AS site", f"'{series}' AS series", "'x' AS name", "timestamp_seconds(1704067200 + id * 60) AS ts", "double(id) AS value")
+        store.upsert(rows, path)
+
+    with ThreadPoolExecutor(3) as pool:
+        for turn in range(5):
+            for job in [pool.submit(write, "TH1_raw", turn * 40_000, 40_000), pool.submit(write, "W1_raw", turn * 10, 10), pool.submit(store.compact, spark, path)]:
+                job.result()
+    got = store.read_store(spark, path).groupBy("series").agg(F.count("*"), F.sum("value")).collect()
+    assert sorted(map(tuple, got)) == [("TH1_raw", 200_000, sum(range(200_000))), ("W1_raw", 50, sum(range(50)))]
+
+
+def test_a_read_of_one_series_and_week_opens_only_its_files(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/store"
+    pts = sample_points(spark)
+    store.upsert(pts, path)
+    store.upsert(pts, path)
+    for file in glob.glob(f"{path}/data/*/*/*/*.parquet"):
+        if "series=TH1_raw/month=2024-01" not in file:
+            with open(file, "w") as other:
+                other.write("not a Parquet file")
+    got = store.read_store(spark, path, ("TH1_raw",), T0, T0 + timedelta(days=7)).collect()
+    assert [tuple(r) for r in got] == [("gw-1", "TH1_raw", "TH1", T0, 21.0)]
+    with pytest.raises(Exception, match="(?i)checksum|not a parquet"):
+        store.read_store(spark, path).collect()
