@@ -9,7 +9,7 @@ from sensorlake.functions.timefmt import format_reading_time
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_rollup, with_day
 from sensorlake.plans import common
-from sensorlake.session import use_utc
+from sensorlake.session import use_utc, written
 from sensorlake.sources import cells, frames
 from sensorlake.sources import messages as msg
 from sensorlake.sources import tables
@@ -41,8 +41,8 @@ def day_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corrupt_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every main and late message that cannot become a reading, with the first reason that applies."""
-    return msg.quarantine(common.main_messages(spark, folder), common.late_messages(spark, folder))
+    """Every main and late message that cannot become a reading, with the first reason that applies, in a table of their own."""
+    return written(msg.quarantine(common.main_messages(spark, folder), common.late_messages(spark, folder)), "quarantine")
 
 
 def raw_passthrough(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +64,8 @@ def unpivot_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy store cells as typed points; cells whose time cannot be read are left out (see unreadable_cells)."""
-    use_utc(spark)
+    """Legacy store cells as typed points. Those whose time cannot be read are left out and reported in a table of their own."""
+    written(unreadable_cells(spark, folder), "unreadable-cells")
     return cells.from_cells(tables.read_table(spark, folder, tables.STORED_CELLS))
 
 
@@ -75,37 +75,15 @@ def unreadable_cells(spark: SparkSession, folder: str) -> DataFrame:
     return cells.unreadable_cells(tables.read_table(spark, folder, tables.STORED_CELLS))
 
 
-def publish_raw_messages(passthrough: DataFrame) -> DataFrame:
-    """Raw output messages: key = site, value = {m_name, m_timestamp, m_value}; a NULL value is left out."""
-    return msg.to_messages(
-        passthrough,
-        F.col("site"),
-        [F.col("m_name"), format_reading_time(F.col("m_timestamp")).alias("m_timestamp"), F.col("m_value")],
-    )
-
-
 def publish_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw pass-through published as keyed JSON messages."""
-    return publish_raw_messages(raw_passthrough(spark, folder))
-
-
-def publish_daily_messages(daily: DataFrame) -> DataFrame:
-    """Daily output messages: key = site, value = {m_name, the_timestamp, window_daily_values}."""
-    return msg.to_messages(
-        daily,
-        F.col("site"),
-        [
-            F.col("m_name"),
-            format_reading_time(F.col("the_timestamp")).alias("the_timestamp"),
-            F.col("window_daily_values"),
-        ],
-    )
+    return msg.raw_messages(raw_passthrough(spark, folder))
 
 
 def publish_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rollup rows published as the stream job writes its daily output."""
     daily = daily_rollup(msg.readings(common.main_messages(spark, folder)))
-    return publish_daily_messages(daily)
+    return msg.daily_messages(daily)
 
 
 def publish_readings(spark: SparkSession, folder: str) -> DataFrame:

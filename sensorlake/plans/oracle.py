@@ -213,6 +213,41 @@ cell_points AS (
 )"""
 
 
+LEGACY = f"""{CELLS},
+legacy AS (
+  SELECT site, series, name, ts, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY site, series, ts ORDER BY row_key DESC) AS k
+        FROM cell_points WHERE ts IS NOT NULL)
+  WHERE k = 1
+)"""
+
+FLEET = f"""{STORE}, {FEED}, {_balance_ctes('kept', 'feed_')}, {LEGACY},
+frame_cells AS (
+  SELECT site_code AS site, m_name, timezone('UTC', ts) AS ts, m_value
+  FROM sample_frames UNPIVOT (m_value FOR m_name IN (TH1, TH2, HVAC1, HVAC2, MiAC1, MiAC2, W1))
+),
+all_feeds AS (
+  SELECT *, 'stream' AS feed, 1 AS rank FROM store
+  UNION ALL
+  SELECT site, m_name || '_aggr', m_name, day, window_daily_values, 'edge', 2 FROM kept WHERE m_name NOT IN ('Etot', 'Wtot')
+  UNION ALL
+  SELECT site, series, series, day, value, 'edge', 2
+  FROM feed_report UNPIVOT (value FOR series IN (Etot_DailyDiff, Wtot_DailyDiff, Etot_AggDayRest, Wtot_AggDayRest))
+  UNION ALL
+  SELECT site, m_name || '_raw', m_name, ts, max(m_value), 'export', 3 FROM frame_cells GROUP BY site, m_name, ts
+  UNION ALL
+  SELECT site, m_name || '_aggr', m_name, date_trunc('day', ts),
+         CASE WHEN m_name IN ('TH1', 'TH2') THEN avg(m_value) ELSE sum(m_value) END, 'export', 3
+  FROM frame_cells GROUP BY site, m_name, date_trunc('day', ts)
+  UNION ALL
+  SELECT *, 'legacy', 4 FROM legacy
+),
+fleet AS (
+  SELECT site, series, name, ts, value, feed
+  FROM (SELECT *, row_number() OVER (PARTITION BY site, series, ts ORDER BY rank) AS k FROM all_feeds) WHERE k = 1
+)"""
+
+
 def _classified(source: str) -> str:
     return f"""SELECT *, epoch_us(arrival) - epoch_us(m_timestamp) AS age_us,
        CASE WHEN epoch_us(arrival) - epoch_us(m_timestamp) <= 900000000 THEN 'on_time'
@@ -404,6 +439,68 @@ FROM (SELECT *, date_trunc('day', m_timestamp) AS day FROM readings WHERE m_name
 JOIN closings USING (day) GROUP BY ALL""",
     "stream_balance_closed_days": f"""WITH {BALANCE}
 SELECT * FROM report WHERE day < (SELECT date_trunc('day', max(m_timestamp)) FROM main_parsed WHERE NOT is_corrupt)""",
+    "publish_output_topics": f"""WITH {DAILY}
+SELECT 'output_raw' AS topic, site, m_name, m_timestamp AS ts, m_value AS value FROM main_parsed WHERE NOT is_corrupt
+UNION ALL
+SELECT 'output_aggr', site, m_name, the_timestamp, window_daily_values FROM daily""",
+    "fleet_series_store": f"WITH {FLEET}\nSELECT * FROM fleet",
+    "monthly_consumption_statement": f"""WITH {FLEET},
+diffs AS (SELECT site, split_part(series, '_', 1) AS meter, ts, value FROM fleet WHERE series IN ('Etot_DailyDiff', 'Wtot_DailyDiff')),
+rests AS (SELECT site, split_part(series, '_', 1) AS meter, ts, value AS rest FROM fleet WHERE series IN ('Etot_AggDayRest', 'Wtot_AggDayRest')),
+judged AS (
+  SELECT *, coalesce(value >= 0, false) AND EXISTS (
+           SELECT 1 FROM diffs e WHERE e.site = d.site AND e.meter = d.meter AND e.ts < d.ts AND e.value <> 0) AS kept
+  FROM diffs d
+)
+SELECT site, meter, date_trunc('month', ts) AS month, count(*) FILTER (WHERE kept) AS days,
+       count(*) FILTER (WHERE NOT kept) AS left_out, sum(value) FILTER (WHERE kept) AS used,
+       sum(rest) FILTER (WHERE kept) AS unaccounted
+FROM judged LEFT JOIN rests USING (site, meter, ts) GROUP BY ALL""",
+    "legacy_balance_repair": f"""WITH {LEGACY},
+daily AS (
+  SELECT site, regexp_replace(series, '_raw$', '') AS m_name, date_trunc('day', ts) AS day, max(ts) AS the_timestamp,
+         CASE WHEN series IN ('TH1_raw', 'TH2_raw') THEN avg(value) WHEN series IN ('Etot_raw', 'Wtot_raw') THEN max(value)
+              ELSE sum(value) END AS window_daily_values
+  FROM legacy WHERE series LIKE '%\\_raw' ESCAPE '\\' AND regexp_replace(series, '_raw$', '') IN {_SENSORS} AND value IS NOT NULL
+  GROUP BY site, series, date_trunc('day', ts)
+), {_balance_ctes('daily')},
+rebuilt AS (
+  SELECT site, m_name || '_aggr' AS series, day AS ts, window_daily_values AS rebuilt, 1 AS b FROM daily WHERE m_name NOT IN ('Etot', 'Wtot')
+  UNION ALL
+  SELECT site, series, day, value, 1
+  FROM report UNPIVOT (value FOR series IN (Etot_DailyDiff, Wtot_DailyDiff, Etot_AggDayRest, Wtot_AggDayRest))
+),
+stored AS (
+  SELECT site, series, ts, value AS stored, 1 AS a FROM legacy
+  WHERE series IN ('Etot_DailyDiff', 'Wtot_DailyDiff', 'Etot_AggDayRest', 'Wtot_AggDayRest')
+     OR (series LIKE '%\\_aggr' ESCAPE '\\' AND series NOT IN ('Etot_aggr', 'Wtot_aggr')
+         AND regexp_replace(series, '_aggr$', '') IN {_SENSORS})
+)
+SELECT site, series, ts, stored, rebuilt,
+       CASE WHEN a IS NULL THEN 'missing' WHEN b IS NULL THEN 'orphan'
+            WHEN abs(stored - rebuilt) <= 1e-9 * greatest(abs(stored), abs(rebuilt)) THEN 'same' ELSE 'changed' END AS status
+FROM stored FULL JOIN rebuilt USING (site, series, ts)""",
+    "site_feed_audit": f"""WITH arrivals AS (
+  SELECT {_site('key')} AS site, 'stream' AS feed, {{'t': topic, 'p': "partition", 'o': "offset"}}::VARCHAR AS record, "timestamp" AS arrived
+  FROM sensor_messages
+  UNION ALL
+  SELECT {_site('key')}, 'edge', {{'t': topic, 'p': "partition", 'o': "offset"}}::VARCHAR, "timestamp" FROM daily_messages
+  UNION ALL
+  SELECT site_code, 'export', row_number() OVER ()::VARCHAR, ts FROM sample_frames
+  UNION ALL
+  SELECT split_part(table_name, ':', 1), 'legacy', {{'t': table_name, 'r': row_key}}::VARCHAR, NULL FROM stored_cells
+),
+actual AS (
+  SELECT site, feed, count(DISTINCT record) AS records, timezone('UTC', max(arrived)) AS last_at
+  FROM arrivals WHERE trim(site) <> '' GROUP BY ALL
+),
+expected AS (
+  SELECT DISTINCT site_code AS site, kind AS feed, 1 AS e FROM sites WHERE kind IN ('stream', 'edge', 'export', 'legacy')
+)
+SELECT site, feed, coalesce(records, 0) AS records, last_at,
+       CASE WHEN site NOT IN (SELECT site_code FROM sites) THEN 'unregistered' WHEN e IS NULL THEN 'misrouted'
+            WHEN records IS NULL THEN 'silent' ELSE 'ok' END AS status
+FROM expected FULL JOIN actual USING (site, feed)""",
     "scan_series": f"WITH {STORE}\nSELECT site, ts, value FROM store WHERE series = 'TH1_raw'",
     "filter_time_range": f"""WITH {STORE}
 SELECT * FROM store WHERE ts BETWEEN TIMESTAMP '2024-02-01 00:00:00' AND TIMESTAMP '2024-02-07 23:45:00'""",

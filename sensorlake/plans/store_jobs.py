@@ -234,8 +234,3 @@ def legacy_cells_import(spark: SparkSession, folder: str) -> DataFrame:
     kept = latest_versions(points, ("site", "series", "ts"), ("row_key",), ("name", "value"))
     store.upsert(kept.select(*common.STORE_COLUMNS), f"{root}/store", merged=True)
     return store.read_store(spark, f"{root}/store")
-
-
-def export_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The series store exported as all-text cells for a key-value store."""
-    return cells.to_cells(common.store_from_tables(spark, folder))

@@ -18,14 +18,16 @@ from sensorlake.operators import closing
 from sensorlake.operators.balance import BALANCE_COLUMNS
 from sensorlake.operators.rollup import daily_partials
 from sensorlake.plans import common
+from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir, use_utc, written
 from sensorlake.sources import messages as msg
-from sensorlake.sources import store, tables
+from sensorlake.sources import publish, store, tables
 from sensorlake.streaming import jobs, replay
 
 #: Where the restart job stops its branches for the first time.
 RESUME_CUT = datetime(2024, 2, 15, tzinfo=timezone.utc)
 REPLAY_DAYS = 7
+OUTPUT_RAW, OUTPUT_DAILY = "output_raw", "output_aggr"
 
 
 def topic_stream_of(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,6 +87,21 @@ def stream_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return daily.select("site", "m_name", "day", "the_timestamp", "window_daily_values")
 
 
+def publish_output_topics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The raw pass-through published from the stream and the daily rollups in batch, each to its topic, and both topics read back."""
+    root = root or run_dir(spark, "publish")
+    topics = f"{root}/topics"
+    source = topic_stream_of(spark, folder, tables.SENSOR_MESSAGES)
+    jobs.run_to_end([jobs.start_publishing(spark, source, root, topics, OUTPUT_RAW)])
+    publish.append_to_topic(msg.daily_messages(daily_all_sensors(spark, folder)), topics, OUTPUT_DAILY)
+    held = spark.read.parquet(topics)
+    raw = msg.parse_readings(held.where(F.col("topic") == OUTPUT_RAW))
+    daily = msg.parse_daily(held.where(F.col("topic") == OUTPUT_DAILY))
+    columns = (("m_timestamp", "m_value"), ("the_timestamp", "window_daily_values"))
+    back = [t.select("topic", "site", "m_name", F.col(ts).alias("ts"), F.col(value).alias("value")) for t, (ts, value) in zip((raw, daily), columns)]
+    return back[0].unionByName(back[1])
+
+
 def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """What the zero-delay watermark let through when the input topic is replayed week by week.
 

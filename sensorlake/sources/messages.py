@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timefmt import day_start, parse_reading_time, trimmed_site
+from sensorlake.functions.timefmt import day_start, format_reading_time, parse_reading_time, trimmed_site
 
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -280,3 +280,15 @@ def to_messages(df: DataFrame, key: Column, fields: list[Column]) -> DataFrame:
     NULL fields are left out of the object; readers treat a missing value as NULL.
     """
     return df.select(key.cast("string").alias("key"), F.to_json(F.struct(*fields)).alias("value"))
+
+
+def raw_messages(readings: DataFrame) -> DataFrame:
+    """Raw output messages: key = site, value = {m_name, m_timestamp, m_value}; a NULL value is left out."""
+    time = format_reading_time(F.col("m_timestamp")).alias("m_timestamp")
+    return to_messages(readings, F.col("site"), [F.col("m_name"), time, F.col("m_value")])
+
+
+def daily_messages(daily: DataFrame) -> DataFrame:
+    """Daily output messages: key = site, value = {m_name, the_timestamp, window_daily_values}."""
+    time = format_reading_time(F.col("the_timestamp")).alias("the_timestamp")
+    return to_messages(daily, F.col("site"), [F.col("m_name"), time, F.col("window_daily_values")])

@@ -42,7 +42,7 @@ from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import common
 from sensorlake.session import use_utc
 from sensorlake.sources import messages as msg
-from sensorlake.sources import store, tables
+from sensorlake.sources import publish, store, tables
 
 DAY_WINDOW = "1 day"
 DAILY_STATE_SCHEMA = (
@@ -163,6 +163,24 @@ def read_daily_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DAILY_STATE_SCHEMA).parquet(f"{root}/daily")
 
 
+def publish_batch(spark: SparkSession, batch: DataFrame, root: str, topics: str, topic: str, batch_id: int) -> None:
+    """One micro-batch published as raw messages: bad ones are set aside, and no record is published twice.
+
+    A record may be delivered again in a later batch, so the keys of published records are kept.
+    """
+    parsed = msg.parse_readings(tables.spread_records(batch)).persist()
+    try:
+        _batch_quarantine(parsed, root, batch_id)
+        good = msg.distinct_records(parsed.where(~F.col("is_corrupt")))
+        keys = good.select(*msg.RECORD_KEY)
+        _write_batch(keys, f"{root}/published", batch_id)
+        published = spark.read.schema(keys.withColumn("batch_id", F.lit(batch_id)).schema).parquet(f"{root}/published")
+        new = good.join(published.where(F.col("batch_id") < batch_id), list(msg.RECORD_KEY), "left_anti")
+        publish.append_to_topic(msg.raw_messages(new), topics, topic, batch_id)
+    finally:
+        parsed.unpersist()
+
+
 READING_COLUMNS = (*msg.RECORD_KEY, "site", "m_name", "m_value", "m_timestamp")
 BALANCE_SCHEMA = (
     "site STRING, day TIMESTAMP, "
@@ -281,6 +299,13 @@ def start_late_branch(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_publishing(spark: SparkSession, messages: DataFrame, root: str, topics: str, topic: str) -> StreamingQuery:
+    """Start publishing the raw pass-through of a stream to a topic below ``topics``, up to what is there now."""
+    use_utc(spark)
+    writer = messages.writeStream.foreachBatch(lambda df, bid: publish_batch(spark, df, root, topics, topic, bid))
+    return _trigger(writer.option("checkpointLocation", f"{root}/checkpoint"), True, None).start()
+
+
 def start_balance_branch(
     spark: SparkSession,
     messages: DataFrame,

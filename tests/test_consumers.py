@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from sensorlake import session
-from sensorlake.plans import intake, store_jobs
+from sensorlake.plans import store_jobs
 from sensorlake.sources import messages as msg
 from sensorlake.sources import publish
 
@@ -45,10 +45,10 @@ def test_messages_written_to_a_topic_read_back(spark, tmp_path):
     add(spark, [message(i, site=s) for i, s in enumerate(["gw-a", "gw-b", "gw-a"])], tmp_path / "in")
     readings = lambda df: msg.parse_readings(df).select("site", "m_name", "m_timestamp", "m_value")
     want = sorted(map(tuple, readings(spark.read.parquet(str(tmp_path / "in"))).collect()))
-    publish.write_messages(intake.publish_raw_messages(readings(spark.read.parquet(str(tmp_path / "in")))), "json", path=str(tmp_path / "batch"))
+    publish.write_messages(msg.raw_messages(readings(spark.read.parquet(str(tmp_path / "in")))), "json", path=str(tmp_path / "batch"))
     source = spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "in"))
     for _ in range(2):  # the second start finds nothing new
-        publish.start_messages(intake.publish_raw_messages(readings(source)), str(tmp_path / "ck"), "json", path=str(tmp_path / "stream")).awaitTermination()
+        publish.start_messages(msg.raw_messages(readings(source)), str(tmp_path / "ck"), "json", path=str(tmp_path / "stream")).awaitTermination()
     for out in ("batch", "stream"):
         back = readings(intake_columns(spark.read.schema("key STRING, value STRING").json(str(tmp_path / out))))
         assert sorted(map(tuple, back.collect())) == want

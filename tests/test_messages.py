@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from sensorlake.operators import routing
-from sensorlake.plans.intake import publish_raw_messages
 from sensorlake.sources import cells
 from sensorlake.sources import messages as msg
 
@@ -115,7 +114,7 @@ def test_lateness_boundaries(spark):
 def test_published_raw_reads_back_exactly(spark):
     readings = msg.good_readings(topic(spark, CASES))
     layout = routing.raw_layout(readings, keys=("site",))
-    parsed = msg.parse_readings(publish_raw_messages(layout))
+    parsed = msg.parse_readings(msg.raw_messages(layout))
     assert parsed.where(F.col("is_corrupt")).count() == 0
     back = parsed.select("site", "m_name", "m_timestamp", "m_value")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, layout.collect()), key=repr)
