@@ -1,13 +1,14 @@
 """Finding personal data: exact patterns, and further spans by weak supervision.
 
-The patterns' matches always count. Looser candidates (disguised addresses, telephone numbers without a country code) are
-judged by labelers that may be wrong: a pattern of the usual shape, a gazetteer of domain endings and area codes, and
-the words before the span. Expectation-maximisation estimates from their votes, over all documents, how
+The patterns' matches always count. Looser candidates (disguised addresses, telephone numbers without a country code, keys and
+tokens) are judged by labelers that may be wrong: a pattern of the usual shape, a gazetteer of domain endings, area codes and names
+of secrets, and the words before the span. Expectation-maximisation estimates from their votes, over all documents, how
 reliable each labeler is, and with these estimates trains the final classifier: the probability of each shape of span.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import saved
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds that have an exact pattern, then the others.
+EXACT = ("email", "ip", "card", "phone")
+KINDS = (*EXACT, "secret")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,13 +32,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOOSE = {
     "email": re.compile(r"[A-Za-z0-9._%+-]{1,64}\s?(?:\(at\)|\[at\]| at )\s?[A-Za-z0-9-]{1,63}(?:(?:\s?(?:\(dot\)|\[dot\]| dot )\s?|\.)[A-Za-z0-9-]{2,63}){1,4}"),
     "phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
+    "secret": re.compile(r"[A-Za-z0-9_+/-]{16,512}"),
 }
 #: What every loose address holds; a text without it needs no slower search.
 _AT = re.compile(r"\(at\)|\[at\]| at ")
-_USUAL = {"email": re.compile(r"(?:\(|\[)(?:at|dot)(?:\)|\])"), "phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|([0-9]{3})([.-])[0-9]{3}\2[0-9]{4}")}
-#: Endings of domains, and area codes by their rule: the first digit is 2 to 9, and no code ends in 11.
-_GAZETTEER = {"email": re.compile(r"\b(?:com|org|net|edu|gov|info|de|fr|es|uk)$"), "phone": re.compile(r"\(?[2-9](?!11)[0-9]{2}")}
-_CONTEXT = {"email": re.compile(r"(?:e-?mail|mail|contact|write|reach|correo|courriel)\W*(?:\w+\W+)?$", re.I), "phone": re.compile(r"(?:phone|tel|telefon|call|mobile|cell|fax|tél|llame)\W*(?:\w+\W+)?$", re.I)}
+_USUAL = {"email": re.compile(r"(?:\(|\[)(?:at|dot)(?:\)|\])"), "phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|([0-9]{3})([.-])[0-9]{3}\2[0-9]{4}"), "secret": re.compile(r"^(?:[0-9a-f]+|[0-9A-F]+|(?=.*[A-Z])(?=.*[a-z]).*[0-9].*[0-9].*)$")}
+#: Endings of domains; area codes by their rule: the first digit is 2 to 9, and no code ends in 11; names of secrets, which come before them.
+_GAZETTEER = {"email": re.compile(r"\b(?:com|org|net|edu|gov|info|de|fr|es|uk)$"), "phone": re.compile(r"\(?[2-9](?!11)[0-9]{2}"), "secret": re.compile(r"(?:token|secret|passw(?:or)?d|pwd|key|auth|bearer|credentials?)\W{1,6}$", re.I)}
+_CONTEXT = {"email": re.compile(r"(?:e-?mail|mail|contact|write|reach|correo|courriel)\W*(?:\w+\W+)?$", re.I), "phone": re.compile(r"(?:phone|tel|telefon|call|mobile|cell|fax|tél|llame)\W*(?:\w+\W+)?$", re.I), "secret": re.compile(r"[=:]\s?[\"']?$")}
 
 
 def _luhn(digits: str) -> bool:
@@ -75,46 +79,64 @@ def loose_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
         if name not in _LOOSE or name == "email" and not _AT.search(text):
             continue
         for m in _LOOSE[name].finditer(text):
+            # A key mixes letters and digits; long words and numbers are none.
+            if name == "secret" and (m[0].isalpha() or not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0])):
+                continue
             if all(m.end() <= a or b <= m.start() for a, _, b in taken):
                 before = text[max(0, m.start() - 30) : m.start()]
-                votes = bool(_USUAL[name].search(m[0])) + 2 * bool(_GAZETTEER[name].search(m[0])) + 4 * bool(_CONTEXT[name].search(before))
-                shape = name + ":" + re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_]+", "a", m[0]))[:24]
+                votes = bool(_USUAL[name].search(m[0])) + 2 * bool(_GAZETTEER[name].search(before if name == "secret" else m[0])) + 4 * bool(_CONTEXT[name].search(before))
+                # What matters of a key is how long it is and which characters it has, not their order.
+                parts = [p for p in ("[0-9]", "[a-z]", "[A-Z]", "[^0-9A-Za-z]") if re.search(p, m[0])]
+                shape = f"{len(m[0])}{''.join(parts)}" if name == "secret" else re.sub(r"[0-9]+", "0", re.sub(r"[^\W\d_]+", "a", m[0]))
                 found.append((m.start(), kind, m.end(), votes, shape))
     return found
 
 
-def reliabilities(counts: dict[tuple[str, int], int], rounds: int = 30) -> dict[tuple[str, int], float]:
-    """The probability that a candidate of a shape with given votes is personal data, by expectation-maximisation.
+def vote_ratios(counts: dict[int, int], rounds: int = 30) -> dict[int, float]:
+    """How much more often true spans get each combination of votes than false ones, by expectation-maximisation.
 
-    ``counts`` has the number of candidates for each (shape, votes). Each labeler has a rate of votes for true and for
-    false spans; each shape has a rate of true spans, which is the final classifier's weight for it.
+    ``counts`` has the number of candidates of one kind for each combination. Each labeler has a rate of votes for true and one for false spans.
     """
-    hit, miss, prior = [0.8] * 3, [0.2] * 3, {shape: 0.5 for shape, _ in counts}
-    sure: dict[tuple[str, int], float] = {}
+    hit, miss, prior, ratios = [0.8] * 3, [0.2] * 3, 0.5, {}
     for _ in range(rounds):
-        for shape, votes in counts:
-            yes, no = prior[shape], 1 - prior[shape]
-            for i in range(3):
-                on = votes >> i & 1
-                yes *= hit[i] if on else 1 - hit[i]
-                no *= miss[i] if on else 1 - miss[i]
-            sure[shape, votes] = yes / (yes + no)
-        true = sum(n * sure[k] for k, n in counts.items())
-        false = sum(n * (1 - sure[k]) for k, n in counts.items())
+        for votes in range(8):
+            on = [votes >> i & 1 for i in range(3)]
+            ratios[votes] = math.prod(h / m if o else (1 - h) / (1 - m) for h, m, o in zip(hit, miss, on, strict=True))
+        sure = {votes: prior * ratios[votes] / (prior * ratios[votes] + 1 - prior) for votes in counts}
+        true = sum(n * sure[v] for v, n in counts.items())
+        false = sum(n * (1 - sure[v]) for v, n in counts.items())
         for i in range(3):
-            hit[i] = (sum(n * sure[k] for k, n in counts.items() if k[1] >> i & 1) + 4) / (true + 5)
-            miss[i] = (sum(n * (1 - sure[k]) for k, n in counts.items() if k[1] >> i & 1) + 1) / (false + 5)
-        for shape in prior:
-            own = [(n, sure[k]) for k, n in counts.items() if k[0] == shape]
-            prior[shape] = (sum(n * p for n, p in own) + 1) / (sum(n for n, _ in own) + 2)
-    return sure
+            hit[i] = (sum(n * sure[v] for v, n in counts.items() if v >> i & 1) + 4) / (true + 5)
+            miss[i] = (sum(n * (1 - sure[v]) for v, n in counts.items() if v >> i & 1) + 1) / (false + 5)
+        prior = (true + 1) / (true + false + 2)
+    return ratios
 
 
-def find_personal_data(docs: DataFrame, least: float = 0.5, shapes: int = 10_000) -> DataFrame:
+def reliabilities(counts: DataFrame, rounds: int = 30) -> DataFrame:
+    """``counts`` (kind, shape, votes, n) with ``sure``, the probability that such a candidate is personal data.
+
+    The labelers' rates come from the numbers of each kind and combination of votes, at most eight for a kind. With them, every shape gets its own
+    rate of true spans, the final classifier's weight for it, however many shapes there are.
+    """
+    by_votes: dict[int, dict[int, int]] = {}
+    for row in counts.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect():
+        by_votes.setdefault(row["kind"], {})[row["votes"]] = row["n"]
+    known = [F.lit(x) for kind, of in by_votes.items() for votes, ratio in vote_ratios(of).items() for x in (8 * kind + votes, ratio)]
+    if not known:
+        return counts.withColumn("sure", F.lit(0.0))
+    rated = counts.withColumn("_r", F.create_map(*known)[8 * F.col("kind") + F.col("votes")])
+    likely = lambda prior, ratio: prior * ratio / (prior * ratio + 1 - prior)
+    shapes = rated.groupBy("kind", "shape").agg(F.collect_list(F.struct("n", "_r")).alias("_all"), F.sum("n").alias("_n"))
+    true = lambda prior: F.aggregate("_all", F.lit(0.0), lambda total, v: total + v["n"] * likely(prior, v["_r"]))
+    weight = F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), F.lit(0.5), lambda prior, _: (true(prior) + 1) / (F.col("_n") + 2))
+    return rated.join(shapes.select("kind", "shape", weight.alias("_p")), ["kind", "shape"]).select(*counts.columns, likely(F.col("_p"), F.col("_r")).alias("sure"))
+
+
+def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, ``base`` and ``further``, arrays of (start, kind, end) in code points.
 
-    ``base`` has what the patterns match, ``further`` the other candidates that the classifier finds at least ``least`` likely;
-    of shapes beyond the ``shapes`` most frequent, those with two votes. A null text is empty and has no spans.
+    ``base`` has what the patterns match, ``further`` the other candidates that the classifier finds at least ``least`` likely.
+    A null text is empty and has no spans. Repeated rows and null ids are kept. An empty table gives an empty result.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,13 +148,15 @@ def find_personal_data(docs: DataFrame, least: float = 0.5, shapes: int = 10_000
 
     span = "start:int,kind:int,end:int"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = saved(texts.mapInPandas(search, f"doc_id long, base array<struct<{span}>>, loose array<struct<{span},votes:int,shape:string>>"), "personal-data")
-    counted = found.select(F.explode("loose").alias("s")).groupBy("s.shape", "s.votes").count().orderBy(F.desc("count"), "shape", "votes").limit(shapes).collect()
-    sure = reliabilities({(r["shape"], r["votes"]): r["count"] for r in counted})
-    known = F.create_map(*[F.lit(x) for (shape, votes), p in sure.items() for x in (f"{votes}{shape}", p)]) if sure else F.lit(None).cast("map<string,double>")
-    likely = lambda s: F.coalesce(known[F.concat(s["votes"].cast("string"), s["shape"])], F.when(F.bit_count(s["votes"]) > 1, 1.0).otherwise(0.0)) >= least
-    further = F.transform(F.filter("loose", likely), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return found.select("doc_id", "base", further.alias("further"))
+    searched = texts.mapInPandas(search, f"doc_id long, base array<struct<{span}>>, loose array<struct<{span},votes:int,shape:string>>")
+    # Rows may share an id, so each gets a number of its own, which the written table keeps.
+    found = saved(searched.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
+    loose = found.select("_row", F.inline("loose"))
+    sure = reliabilities(saved(loose.groupBy("kind", "shape", "votes").agg(F.count(F.lit(1)).alias("n")), "span-shapes"))
+    chosen = loose.join(sure.filter(F.col("sure") >= least).select("kind", "shape", "votes"), ["kind", "shape", "votes"])
+    further = chosen.groupBy("_row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("further"))
+    none = F.array().cast(f"array<struct<{span}>>")
+    return found.join(further, "_row", "left").select("doc_id", "base", F.coalesce("further", none).alias("further"))
 
 
 def joined(spans: Column) -> Column:

@@ -14,7 +14,7 @@ from sensorlake.llm.mixing import cycling_weights, mix
 from sensorlake.llm.ngram_join import near_duplicates
 from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.passages import remove_repeated_passages
-from sensorlake.llm.personal_data import KINDS, find_personal_data, joined
+from sensorlake.llm.personal_data import EXACT, find_personal_data, joined
 from sensorlake.llm.repeated_bytes import remove_repeated_bytes
 from sensorlake.llm.token_counts import count_tokens
 from sensorlake.llm.toxicity import score_toxicity
@@ -97,7 +97,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[number(k).alias(f"n_{name}") for k, name in enumerate(KINDS)],
+        *[number(k).alias(f"n_{name}") for k, name in enumerate(EXACT)],
         F.sha2(joined(F.col("base")), 256).alias("base_sha256"),
         joined(F.concat("base", "further")).alias("spans"),
     )

@@ -124,8 +124,11 @@ class Restorer:
         return found | {w[:STEM] + "-" for w in found if len(w) > STEM}
 
 
-def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision: float = 0.9, most: int = 20_000) -> dict[str, float]:
-    """Precision of the features that mark toxic documents and that ``least`` of them have; at most ``most`` features."""
+def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision: float = 0.9) -> dict[str, float]:
+    """Precision of the features that mark toxic documents and that ``least`` of them have.
+
+    There are at most a fifth as many as the labelled documents have words in all: the size of the labelled sample bounds what reaches the driver.
+    """
     shared = labelled.sparkSession.sparkContext.broadcast(counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +142,7 @@ def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision:
 
     sums = labelled.select(F.col("text").cast("string"), "toxic").mapInArrow(count, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     rate = F.col("bad") / (F.col("bad") + F.col("good") + 0.3)
-    rows = sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", rate.alias("rate")).orderBy(F.desc("bad"), "word").limit(most).collect()
+    rows = sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", rate.alias("rate")).collect()
     return {r["word"]: r["rate"] for r in rows}
 
 

@@ -1,5 +1,6 @@
 """Exact spans against the plain patterns; the texts and numbers are made up."""
 
+import hashlib
 import random
 import re
 
@@ -36,9 +37,25 @@ def test_odd_rows(spark):
     assert got == {(1, 0, 0), (2, 0, 0), (None, 0, 2)}
 
 
-def test_agreeing_labelers_count_more():
-    sure = reliabilities({("a", 7): 80, ("a", 0): 20, ("b", 0): 90, ("b", 1): 10})
+def test_agreeing_labelers_count_more(spark):
+    counts = spark.createDataFrame([(0, "a", 7, 80), (0, "a", 0, 20), (0, "b", 0, 90), (0, "b", 1, 10)], "kind int, shape string, votes int, n long")
+    sure = {(r["shape"], r["votes"]): r["sure"] for r in reliabilities(counts).collect()}
     assert sure["a", 7] > 0.9 > 0.5 > sure["b", 1]
+    assert reliabilities(counts.limit(0)).count() == 0
+
+
+def test_every_shape_is_judged_by_its_own_rate(spark):
+    """30,000 made-up shapes, far more than any list would hold; the rare ones are judged like the frequent ones."""
+    shapes = spark.range(30_000).selectExpr("0 AS kind", "string(id) AS shape", "IF(id % 2 = 0, 7, 0) AS votes", "IF(id < 100, 50L, 1L) AS n")
+    got = reliabilities(shapes).selectExpr("votes", "sure >= 0.5 AS found").distinct().collect()
+    assert {tuple(r) for r in got} == {(7, True), (0, False)}
+
+
+def test_keys_are_told_from_long_words(spark):
+    """The keys are made up."""
+    texts = [f'the token = "{hashlib.sha1(bytes([i])).hexdigest()}" here' for i in range(40)] + ["b3autifulw0rdswithd1gits and 4929348385146306"] * 40 + [None]
+    rows = find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [[tuple(s) for s in r["further"]] for r in sorted(rows)] == [[(13, 4, 53)]] * 40 + [[]] * 41
 
 
 def test_every_form_of_a_disguised_address_is_judged():
