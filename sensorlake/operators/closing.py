@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake import registry
 from sensorlake.functions.timefmt import day_start
+from sensorlake.operators.rollup import rule_value
 
 
 def closing_times(good: DataFrame) -> DataFrame:
@@ -35,3 +37,23 @@ def watermark_report(timed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.count_if("in_time").alias("counted")
     )
     return counts.withColumn("dropped", F.col("readings") - F.col("counted"))
+
+
+def corrections(timed: DataFrame) -> DataFrame:
+    """Daily values that were published too early: what was published when the day closed, and what it should be.
+
+    ``timed`` holds the readings of :func:`with_closing`, with ``late`` true for those of the late channel. One row per site, sensor and
+    closed day that misses any reading; ``dropped`` and ``late`` count them. One aggregate gives both values.
+    """
+    early = F.col("in_time") & ~F.col("late")
+    in_time = F.when(early, F.col("m_value"))
+    sums = timed.where(F.col("closed_at").isNotNull()).groupBy("site", "m_name", "day").agg(
+        F.max("m_timestamp").alias("the_timestamp"),
+        *[of(value).alias(f"{name}_{which}") for which, value in (("then", in_time), ("now", F.col("m_value"))) for name, of in (("total", F.sum), ("n", F.count), ("highest", F.max))],
+        F.count_if(~F.col("in_time") & ~F.col("late")).alias("dropped"),
+        F.count_if("late").alias("late"),
+    )
+    value = {w: rule_value(F.col("m_name"), F.col(f"total_{w}"), F.nullif(F.col(f"n_{w}"), F.lit(0)), F.col(f"highest_{w}"), registry.RULES) for w in ("then", "now")}
+    return sums.where(F.col("dropped") + F.col("late") > 0).select(
+        "site", "m_name", "day", "the_timestamp", value["then"].alias("published"), value["now"].alias("corrected"), "dropped", "late"
+    )

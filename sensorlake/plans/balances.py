@@ -16,7 +16,7 @@ from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir
 from sensorlake.sources import messages as msg
 from sensorlake.sources import store, tables
-from sensorlake.streaming import jobs
+from sensorlake.streaming import jobs, replay
 
 ALIGNED_COLUMNS = ("site", "day", *registry.BALANCE_SENSORS, "complete")
 REPORT_COLUMNS = ("site", "day", *bal.BALANCE_COLUMNS)
@@ -130,6 +130,17 @@ def daily_feed_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id:
         batch.unpersist()
 
 
+def stream_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily feed consumed as a stream that stops at the cut and goes on from there: the store rows that it keeps."""
+    root = run_dir(spark, "daily-feed")
+    messages = common.daily_messages(spark, folder)
+    for period in ({"end": streams.RESUME_CUT}, {"start": streams.RESUME_CUT}):
+        replay.land(messages, f"{root}/landing", **period)
+        source = jobs.topic_files(spark, f"{root}/landing", tables.message_schema(spark, folder, tables.DAILY_MESSAGES))
+        jobs.run_to_end([start_daily_feed(spark, source, root)])
+    return store.read_store(spark, f"{root}/store")
+
+
 def start_daily_feed(spark: SparkSession, daily_msgs: DataFrame, root: str, store_path: str | None = None) -> StreamingQuery:
     """Start consuming a stream of daily messages from the position that ``root`` has committed, up to what is there now."""
     writer = daily_msgs.writeStream.foreachBatch(lambda df, bid: daily_feed_batch(spark, df, root, bid, store_path))

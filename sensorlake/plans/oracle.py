@@ -501,6 +501,53 @@ SELECT site, feed, coalesce(records, 0) AS records, last_at,
        CASE WHEN site NOT IN (SELECT site_code FROM sites) THEN 'unregistered' WHEN e IS NULL THEN 'misrouted'
             WHEN records IS NULL THEN 'silent' ELSE 'ok' END AS status
 FROM expected FULL JOIN actual USING (site, feed)""",
+    "stream_daily_feed": f"""WITH {FEED}, {_balance_ctes('kept')}
+SELECT site, m_name || '_aggr' AS series, m_name AS name, day AS ts, window_daily_values AS value
+FROM kept WHERE m_name NOT IN ('Etot', 'Wtot')
+UNION ALL
+SELECT site, series, series AS name, day AS ts, value
+FROM report UNPIVOT (value FOR series IN (Etot_DailyDiff, Wtot_DailyDiff, Etot_AggDayRest, Wtot_AggDayRest))""",
+    "daily_value_corrections": f"""WITH {READINGS}, {LATE_READINGS},
+good AS (SELECT date_trunc('day', m_timestamp) AS day, arrival FROM main_parsed WHERE NOT is_corrupt),
+both_readings AS (
+  SELECT site, m_name, m_value, m_timestamp, arrival, false AS is_late FROM readings WHERE m_name IN {_SENSORS}
+  UNION ALL
+  SELECT site, 'W1', m_value, m_timestamp, arrival, true FROM late_readings WHERE m_name = 'W1_toprocess'
+),
+days AS (SELECT DISTINCT date_trunc('day', m_timestamp) AS day FROM both_readings),
+closings AS (SELECT d.day, (SELECT min(g.arrival) FROM good g WHERE g.day > d.day) AS closed_at FROM days d),
+timed AS (
+  SELECT b.*, c.day, NOT is_late AND arrival <= closed_at AS early
+  FROM both_readings b JOIN closings c ON c.day = date_trunc('day', b.m_timestamp)
+  WHERE closed_at IS NOT NULL AND m_value IS NOT NULL
+)
+SELECT site, m_name, day, max(m_timestamp) AS the_timestamp,
+       CASE WHEN m_name IN ('TH1', 'TH2') THEN avg(m_value) FILTER (WHERE early)
+            WHEN m_name IN ('Etot', 'Wtot') THEN max(m_value) FILTER (WHERE early)
+            ELSE sum(m_value) FILTER (WHERE early) END AS published,
+       CASE WHEN m_name IN ('TH1', 'TH2') THEN avg(m_value)
+            WHEN m_name IN ('Etot', 'Wtot') THEN max(m_value) ELSE sum(m_value) END AS corrected,
+       count(*) FILTER (WHERE NOT early AND NOT is_late) AS dropped, count(*) FILTER (WHERE is_late) AS late
+FROM timed GROUP BY site, m_name, day HAVING count(*) FILTER (WHERE NOT early) > 0""",
+    "gateway_outages": f"""WITH {READINGS},
+gaps AS (
+  SELECT site, arrival AS down_at, lead(arrival) OVER (PARTITION BY site ORDER BY arrival) AS up_at
+  FROM main_parsed WHERE site IS NOT NULL
+),
+outages AS (SELECT * FROM gaps WHERE up_at - down_at > INTERVAL 30 MINUTE),
+quarters AS (
+  SELECT site, down_at, unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, down_at), up_at, INTERVAL 15 MINUTE)) AS q, up_at
+  FROM outages
+)
+SELECT o.*,
+       (SELECT count(DISTINCT (m_name, m_timestamp)) FROM readings r
+        WHERE r.site = o.site AND r.arrival >= o.up_at AND r.m_timestamp > o.down_at
+          AND r.m_timestamp < o.up_at - INTERVAL 15 MINUTE) AS recovered,
+       (SELECT count(*) FROM quarters k
+        WHERE k.site = o.site AND k.down_at = o.down_at AND q >= o.down_at AND q + INTERVAL 15 MINUTE <= o.up_at
+          AND NOT EXISTS (SELECT 1 FROM readings r WHERE r.site = o.site AND r.m_timestamp >= q
+                          AND r.m_timestamp < q + INTERVAL 15 MINUTE)) AS lost
+FROM outages o""",
     "scan_series": f"WITH {STORE}\nSELECT site, ts, value FROM store WHERE series = 'TH1_raw'",
     "filter_time_range": f"""WITH {STORE}
 SELECT * FROM store WHERE ts BETWEEN TIMESTAMP '2024-02-01 00:00:00' AND TIMESTAMP '2024-02-07 23:45:00'""",

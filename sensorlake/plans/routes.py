@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.operators import reports, routing
+from sensorlake.operators import outages, reports, routing
 from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import common
+from sensorlake.session import written
 from sensorlake.sources import messages as msg
 
 
@@ -54,6 +56,13 @@ def late_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.label_audit(labelled)
 
 
+def gateway_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each gateway was offline, how many readings it delivered afterwards, and how many quarter hours have no data."""
+    parsed = msg.parse_readings(common.main_messages(spark, folder)).where(F.col("site").isNotNull())
+    seen = written(parsed.select("site", "m_name", "m_timestamp", "arrival", "is_corrupt"), "arrivals")
+    return outages.outage_report(seen, seen.where(~F.col("is_corrupt")))
+
+
 def unknown_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings from names outside the registry, per site and name."""
     return reports.unknown_sensors(msg.good_readings(common.main_messages(spark, folder)))

@@ -137,6 +137,26 @@ def stream_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
     return closing.watermark_report(closing.with_closing(readings, closing.closing_times(good)))
 
 
+def daily_value_corrections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily values that the stream published before all readings had come, with the corrected ones.
+
+    Missing are readings dropped by the watermark and late water readings marked for processing. The corrected rows are
+    published to the daily output topic below ``root/topics``.
+    """
+    root = root or run_dir(spark, "corrections")
+    parsed = msg.parse_readings(common.main_messages(spark, folder)).where(~F.col("is_corrupt"))
+    good = written(parsed.drop("raw", "reason"), "good-messages")
+    late = msg.readings(common.late_messages(spark, folder), names=(registry.LATE_PROCESS_LABEL,))
+    late = written(late.withColumn("m_name", F.lit(registry.LATE_NAME)), "late-readings")
+    # Late readings close no day, but theirs may be one without any other message.
+    clock = good.select("m_timestamp", "arrival").unionByName(late.select("m_timestamp", F.lit(None).cast("timestamp").alias("arrival")))
+    both = msg.readings_of(good, names=registry.SENSORS).withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+    timed = closing.with_closing(both.where(F.col("m_value").isNotNull()), closing.closing_times(clock))
+    found = written(closing.corrections(timed), "corrections")
+    publish.append_to_topic(msg.daily_messages(found.withColumn("window_daily_values", F.col("corrected"))), f"{root}/topics", OUTPUT_DAILY)
+    return found
+
+
 def _balance_stream(spark: SparkSession, folder: str, root: str | None) -> DataFrame:
     root = root or run_dir(spark, "stream-balance")
     source = topic_stream_of(spark, folder, tables.SENSOR_MESSAGES)
