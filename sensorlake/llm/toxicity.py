@@ -27,6 +27,8 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "
 GAPS = frozenset(".-_*~^'`,")
 #: Letters of a word's beginning that make a feature of their own.
 STEM = 5
+#: A feature that marks over so many times as many toxic documents explains a document's label better.
+COMMONER = 3
 #: Restored words of at most so many characters are kept for their next occurrence.
 REMEMBERED = 64
 
@@ -76,7 +78,8 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         by = counts.reshape(32, 32, 32) + 0.1
         self.cost = (-np.log(by / by.sum(2, keepdims=True))).tolist()
-        self._known = lru_cache(1 << 17)(self._decoded)
+        self._known = lru_cache(1 << 16)(self._decoded)
+        self._seen = lru_cache(1 << 16)(self._of_word)
 
     def word(self, word: str) -> str:
         """The most likely letters of the whole ``word``; only short ones are remembered."""
@@ -111,22 +114,30 @@ class Restorer:
         text = (text or "").lower()
         found = set()
         for word in set(text.split()):
-            if not word.isalpha():
-                found.add(word.rstrip(_EDGES).lstrip(_OPENING))
-            for reading in (word,) if word.isalpha() else readings(word):
-                found.add(self.word(reading))
-                if _REPEATED.search(reading):
-                    found.add(self.word(_REPEATED.sub(r"\1", reading)))
+            found.update(self._seen(word) if len(word) <= REMEMBERED else self._of_word(word))
         for run in _SPACED.finditer(text):
             letters = re.sub(r"[ .\-_*]", "", run[0])
-            found |= {self.word(letters), self.word(letters[1:])}  # the first may be a word of its own: "a" or "I"
-        found.discard("")
-        return found | {w[:STEM] + "-" for w in found if len(w) > STEM}
+            found.update(_with_beginnings({self.word(letters), self.word(letters[1:])}))  # the first may be a word of its own: "a" or "I"
+        return found
+
+    def _of_word(self, word: str) -> tuple[str, ...]:
+        found = set() if word.isalpha() else {word.rstrip(_EDGES).lstrip(_OPENING)}
+        for reading in (word,) if word.isalpha() else readings(word):
+            found.add(self.word(reading))
+            if _REPEATED.search(reading):
+                found.add(self.word(_REPEATED.sub(r"\1", reading)))
+        return _with_beginnings(found)
+
+
+def _with_beginnings(words: set[str]) -> tuple[str, ...]:
+    return tuple((words | {w[:STEM] + "-" for w in words if len(w) > STEM}) - {""})
 
 
 def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision: float = 0.9) -> dict[str, float]:
     """Precision of the features that mark toxic documents and that ``least`` of them have.
 
+    Copies of a toxic document share all their rare words, harmless ones too. So a feature must be among the likely causes in at
+    least a tenth of its toxic documents: none of the document's other features marks over ``COMMONER`` times as many.
     There are at most a fifth as many as the labelled documents have words in all: the size of the labelled sample bounds what reaches the driver.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(counts)
@@ -142,8 +153,21 @@ def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision:
 
     sums = labelled.select(F.col("text").cast("string"), "toxic").mapInArrow(count, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     rate = F.col("bad") / (F.col("bad") + F.col("good") + 0.3)
-    rows = sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", rate.alias("rate")).collect()
-    return {r["word"]: r["rate"] for r in rows}
+    marks = {r["word"]: r for r in sums.filter((F.col("bad") >= least) & (rate >= precision)).select("word", "bad", rate.alias("rate")).collect()}
+    support = labelled.sparkSession.sparkContext.broadcast({w: r["bad"] for w, r in marks.items()})
+
+    def causes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, bad, likely = Restorer(shared.value), support.value, Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                present = [w for w in own.features(text) if w in bad]
+                most = max((bad[w] for w in present), default=0)
+                likely.update(w for w in present if COMMONER * bad[w] >= most)
+        yield pa.RecordBatch.from_arrays([pa.array(list(likely), pa.string()), pa.array(list(likely.values()), pa.int64())], ["word", "n"])
+
+    toxic = labelled.filter("toxic = 1").select(F.col("text").cast("string"))
+    times = toxic.mapInArrow(causes, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    return {r["word"]: marks[r["word"]]["rate"] for r in times if 10 * r["n"] >= marks[r["word"]]["bad"]}
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, training_rows: int = 20_000) -> DataFrame:

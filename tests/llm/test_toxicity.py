@@ -61,3 +61,10 @@ def test_rare_insults_count_however_many_labels_there_are(spark):
     docs = [(i, f"{CLEAN} {'blimmet' if i < 6 else 'zorgle' if i < 400 else 'hello'}") for i in range(800)]
     got = dict(scores(spark, [*docs, (1000, "you blimmet")], [(i, int(i < 400)) for i in range(800)]))
     assert got[1000] >= 0.7 > got[799]
+
+
+def test_copies_of_a_toxic_document_do_not_teach_its_harmless_words(spark):
+    """The invented insult "zorgle" is in 60 toxic documents; eight of them are copies of one that also has "lighthouse"."""
+    docs = [(i, f"{CLEAN} number {i % 7} " + ("you zorgle" if i < 60 else "hello") + (" lighthouse" if i < 8 else "")) for i in range(120)]
+    got = dict(scores(spark, [*docs, (1000, f"{CLEAN} lighthouse"), (1001, "you zorgle")], [(i, int(i < 60)) for i in range(120)]))
+    assert got[1000] < 0.7 <= got[1001]
