@@ -601,4 +601,47 @@ SELECT s.site, t.target,
        coalesce((SELECT list({{'value': p.value, 'time_ms': epoch_ms(p.ts)}} ORDER BY p.ts)
                  FROM store p WHERE p.site = s.site AND p.series = t.target), []) AS datapoints
 FROM sites_in_store s, targets t""",
+    "dashboard_answer_audit": f"""WITH {STORE},
+asked AS (
+  SELECT request_id, CAST(i - 1 AS INTEGER) AS idx, targets[i].target AS target, site_code AS place,
+         timezone('UTC', received_at) AS seen_at, timezone('UTC', range_from) AS lo, timezone('UTC', range_to) AS hi
+  FROM (SELECT *, unnest(range(1, len(targets) + 1)) AS i FROM query_requests)
+  WHERE regexp_full_match(targets[i].target, '(TH1|TH2|HVAC1|HVAC2|MiAC1|MiAC2|W1|MOV1|Etot|Wtot)_(raw|aggr)|'
+                          || '(Etot|Wtot)_(DailyDiff|AggDayRest)|late_(processed|rejected)')
+),
+times AS (SELECT DISTINCT place, seen_at, place || '@' || seen_at AS site FROM asked),
+then_readings AS (
+  SELECT t.site, m_name, m_name || '_raw' AS series, m_timestamp, m_value, arrival, "partition", "offset"
+  FROM times t JOIN readings r ON r.site = place AND arrival <= seen_at WHERE m_name IN {_SENSORS}
+),
+then_late AS (
+  SELECT t.site, CASE WHEN m_name = 'W1_toprocess' THEN 'late_processed' ELSE 'late_rejected' END AS series,
+         m_timestamp, m_value, arrival, "partition", "offset"
+  FROM times t JOIN late_readings r ON r.site = place AND arrival <= seen_at
+),
+then_daily AS (
+  SELECT site, m_name, date_trunc('day', m_timestamp) AS day,
+         CASE WHEN m_name IN ('TH1', 'TH2') THEN avg(m_value) WHEN m_name IN ('Etot', 'Wtot') THEN max(m_value)
+              ELSE sum(m_value) END AS window_daily_values
+  FROM then_readings WHERE m_value IS NOT NULL GROUP BY site, m_name, date_trunc('day', m_timestamp)
+), {_balance_ctes('then_daily', 'then_')},
+then_store AS (
+  SELECT site, series, m_timestamp AS ts, m_value AS value
+  FROM (SELECT *, row_number() OVER (PARTITION BY site, series, m_timestamp
+                                     ORDER BY arrival DESC, "partition" DESC, "offset" DESC) AS k
+        FROM (SELECT * EXCLUDE (m_name) FROM then_readings UNION ALL SELECT * FROM then_late))
+  WHERE k = 1
+  UNION ALL
+  SELECT site, m_name || '_aggr', day, window_daily_values FROM then_daily WHERE m_name NOT IN ('Etot', 'Wtot')
+  UNION ALL
+  SELECT site, series, day, value
+  FROM then_report UNPIVOT (value FOR series IN (Etot_DailyDiff, Wtot_DailyDiff, Etot_AggDayRest, Wtot_AggDayRest))
+)
+SELECT request_id, idx, target, count(t.ts) AS points_then, count(s.ts) AS points_now,
+       count(*) FILTER (WHERE t.ts IS NOT NULL AND ((t.value IS NULL) <> (s.value IS NULL)
+                        OR abs(t.value - s.value) > 1e-9 * greatest(abs(t.value), abs(s.value)))) AS changed
+FROM asked a
+LEFT JOIN store s ON s.site = place AND s.series = target AND (lo IS NULL OR hi IS NULL OR s.ts BETWEEN lo AND hi)
+LEFT JOIN then_store t ON t.site = place || '@' || seen_at AND t.series = target AND t.ts = s.ts
+GROUP BY request_id, idx, target""",
 }
