@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,9 +73,10 @@ def trigram_counts(texts: DataFrame) -> np.ndarray:
 
 
 class Restorer:
-    """Finds the most likely letters behind a disguised word."""
+    """Finds the most likely letters behind a disguised word. Features outside ``only`` are left out, if that is given."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, only: Container[str] | None = None):
+        self.only = only
         by = counts.reshape(32, 32, 32) + 0.1
         self.cost = (-np.log(by / by.sum(2, keepdims=True))).tolist()
         self._known = lru_cache(1 << 16)(self._decoded)
@@ -114,23 +115,29 @@ class Restorer:
         text = (text or "").lower()
         found = set()
         for word in set(text.split()):
-            found.update(self._seen(word) if len(word) <= REMEMBERED else self._of_word(word))
+            if features := self._seen(word) if len(word) <= REMEMBERED else self._of_word(word):
+                found.update(features)
         for run in _SPACED.finditer(text):
             letters = re.sub(r"[ .\-_*]", "", run[0])
-            found.update(_with_beginnings({self.word(letters), self.word(letters[1:])}))  # the first may be a word of its own: "a" or "I"
+            found.update(self._with_beginnings({self.word(letters), self.word(letters[1:])}))  # the first may be a word of its own: "a" or "I"
         return found
 
     def _of_word(self, word: str) -> tuple[str, ...]:
-        found = set() if word.isalpha() else {word.rstrip(_EDGES).lstrip(_OPENING)}
-        for reading in (word,) if word.isalpha() else readings(word):
+        plain = word.strip(_SILENT)
+        if plain.isalpha() and not _REPEATED.search(plain):  # nearly all words: nothing to restore
+            return self._kept((plain, plain[:STEM] + "-") if len(plain) > STEM else (plain,))
+        found = set() if plain.isalpha() else {word.rstrip(_EDGES).lstrip(_OPENING)}
+        for reading in (plain,) if plain.isalpha() else readings(word):
             found.add(self.word(reading))
             if _REPEATED.search(reading):
                 found.add(self.word(_REPEATED.sub(r"\1", reading)))
-        return _with_beginnings(found)
+        return self._with_beginnings(found)
 
+    def _with_beginnings(self, words: set[str]) -> tuple[str, ...]:
+        return self._kept(tuple((words | {w[:STEM] + "-" for w in words if len(w) > STEM}) - {""}))
 
-def _with_beginnings(words: set[str]) -> tuple[str, ...]:
-    return tuple((words | {w[:STEM] + "-" for w in words if len(w) > STEM}) - {""})
+    def _kept(self, features: tuple[str, ...]) -> tuple[str, ...]:
+        return features if self.only is None else tuple([w for w in features if w in self.only])
 
 
 def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision: float = 0.9) -> dict[str, float]:
@@ -157,10 +164,11 @@ def learned(labelled: DataFrame, counts: np.ndarray, least: int = 5, precision:
     support = labelled.sparkSession.sparkContext.broadcast({w: r["bad"] for w, r in marks.items()})
 
     def causes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, bad, likely = Restorer(shared.value), support.value, Counter()
+        bad, likely = support.value, Counter()
+        own = Restorer(shared.value, only=bad)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                present = [w for w in own.features(text) if w in bad]
+                present = own.features(text)
                 most = max((bad[w] for w in present), default=0)
                 likely.update(w for w in present if COMMONER * bad[w] >= most)
         yield pa.RecordBatch.from_arrays([pa.array(list(likely), pa.string()), pa.array(list(likely.values()), pa.int64())], ["word", "n"])
@@ -186,8 +194,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, traini
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counts, rates = shared.value
-        restorer = Restorer(counts)
+        restorer = Restorer(counts, only=rates)
         for texts in parts:
-            yield pd.Series([1 - 0.98 * float(np.prod([1 - rates[w] for w in restorer.features(t) if w in rates])) for t in texts], dtype=float)
+            yield pd.Series([1 - 0.98 * float(np.prod([1 - rates[w] for w in restorer.features(t)])) for t in texts], dtype=float)
 
     return docs.withColumn("score", score(F.col("text").cast("string")))
