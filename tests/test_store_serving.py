@@ -188,6 +188,21 @@ def test_request_answers_match_brute_force(spark):
             assert close(tuple(got[key][2]), tuple(expected[key][2])), key
 
 
+def test_pairs_of_requests_and_points_are_reduced_before_a_shuffle(spark, capsys):
+    requests = spark.createDataFrame(
+        [(1, "a", datetime(2024, 1, 1), datetime(2024, 1, 9), 5, [("A", "TH1_raw")])],
+        "request_id BIGINT, site_code STRING, range_from TIMESTAMP, range_to TIMESTAMP, max_data_points INT, targets ARRAY<STRUCT<ref_id: STRING, target: STRING>>",
+    )
+    answer_requests(requests, sample_points(spark)).explain()
+    plan = capsys.readouterr().out.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    shuffles = [i for i, line in enumerate(plan) if "Exchange hashpartitioning(request_id" in line]
+    assert shuffles
+    for i in shuffles:
+        end = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+        assert "Aggregate" in plan[i + 1] or not any("Join" in line for line in plan[i:end]), plan[i]
+
+
 def test_interrupted_upsert_loses_nothing(spark):
     """A write that fails halfway leaves the stored points; running it again completes it."""
     path = tempfile.mkdtemp(prefix="store-") + "/store"
