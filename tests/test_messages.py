@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from sensorlake.operators import routing
+from sensorlake.plans import store_jobs
 from sensorlake.sources import cells
 from sensorlake.sources import messages as msg
 
@@ -93,6 +94,33 @@ def test_copies_count_once(spark):
     assert r.count() == 1
 
 
+def test_marked_versions_keep_records_once_and_mark_the_last_arrival(spark):
+    same_time = [("first", "gw-1", CASES[0][2]), ("second", "gw-1", CASES[0][2]), *CASES[5:7]]
+    t = topic(spark, same_time)
+    rows = msg.marked_versions(msg.parse_readings(t.unionByName(t))).collect()
+    assert sorted((r["offset"], r["latest"]) for r in rows if not r["is_corrupt"]) == [(0, False), (1, True)]
+    assert sorted(r["offset"] for r in rows if r["is_corrupt"]) == [2, 2, 3, 3]
+
+
+def counted(spark, messages):
+    """The messages, and a counter of how often a text of theirs is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    return messages.withColumn("value", F.udf(read, "string").asNondeterministic()("value")), reads
+
+
+def test_backfill_reads_each_message_once(spark, tmp_path):
+    messages, reads = counted(spark, topic(spark, CASES))
+    stored = store_jobs.backfill(spark, messages, topic(spark, CASES[:1]), str(tmp_path))
+    assert reads.value == len(CASES)
+    assert stored.where("series = 'TH1_raw'").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 11
+
+
 def test_late_routing_by_label(spark):
     names = ["W1_toprocess", "W1", "TH1", "W1_TOPROCESS", " W1_toprocess"]
     rows = [(n, "gw-1", f'{{"m_name": "{n}", "m_value": 1, "m_timestamp": "2024-01-01 00:00:00"}}') for n in names]
