@@ -41,29 +41,27 @@ PARTITION_COLUMNS = ("resolution", "series")
 
 def of_points(points: DataFrame, resolution: str = "hour") -> DataFrame:
     """Summaries of points (site, series, ts, value), one row per series and period that has any."""
-    last = F.max_by(F.struct("ts", "value"), "ts")
     return points.groupBy("site", "series", F.date_trunc(resolution, "ts").alias("start")).agg(
         F.count(F.lit(1)).alias("points"),
         F.count("value").alias("filled"),
         F.sum("value").alias("total"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        last["ts"].alias("last_ts"),
-        last["value"].alias("last_value"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("value", "ts").alias("last_value"),
     )
 
 
 def combined(parts: DataFrame, resolution: str) -> DataFrame:
     """Summaries of longer periods from those of the shorter ones in them."""
-    last = F.max_by(F.struct("last_ts", "last_value"), "last_ts")
     return parts.groupBy("site", "series", F.date_trunc(resolution, "start").alias("start")).agg(
         F.sum("points").alias("points"),
         F.sum("filled").alias("filled"),
         F.sum("total").alias("total"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
-        last["last_ts"].alias("last_ts"),
-        last["last_value"].alias("last_value"),
+        F.max("last_ts").alias("last_ts"),
+        F.max_by("last_value", "last_ts").alias("last_value"),
     )
 
 
@@ -98,7 +96,11 @@ def refresh(spark: SparkSession, store_path: str, path: str) -> int:
     # One entry for each series and month that was written to: these are the folders to read.
     folders = [r[0] for r in touched.select(F.concat_ws("/", "series", "month")).distinct().collect()]
     inside = rows.where(F.concat_ws("/", "series", "month").isin(folders)).withColumn("start", F.date_trunc("hour", "ts"))
-    points = store.latest_points(inside.join(touched.drop("month"), ["site", "series", "start"], "left_semi"))
+    if len(at.commits) == 1 and at.commits[0]["merged"]:
+        # The only write touches every hour and has one version of each point.
+        points = rows
+    else:
+        points = store.latest_points(inside.join(touched.drop("month"), ["site", "series", "start"], "left_semi"))
     found = [written(of_points(points), "hour-summaries")]
     series = tuple({folder.rpartition("/")[0] for folder in folders})
     for shorter, longer in zip(RESOLUTIONS, RESOLUTIONS[1:]):

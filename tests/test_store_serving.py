@@ -203,6 +203,12 @@ def test_pairs_of_requests_and_points_are_reduced_before_a_shuffle(spark, capsys
         assert "Aggregate" in plan[i + 1] or not any("Join" in line for line in plan[i:end]), plan[i]
 
 
+def test_latest_points_are_found_without_sorting(spark, capsys):
+    serving.latest(sample_points(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_interrupted_upsert_loses_nothing(spark):
     """A write that fails halfway leaves the stored points; running it again completes it."""
     path = tempfile.mkdtemp(prefix="store-") + "/store"
