@@ -79,7 +79,8 @@ def merge_batch(
     state, one partition per batch id: writing a batch id again replaces its
     partials, so a replayed batch is not counted twice. Raw and late points
     are upserted by arrival order; the sites the batch touches get their
-    aggregates and balance recomputed from the first touched day on.
+    aggregates and balance recomputed from the first touched day on. The main
+    messages are parsed once for both.
     """
     use_utc(spark)
     store_path = f"{root}/store"
@@ -89,7 +90,7 @@ def merge_batch(
         store.upsert(routing.late_series(late), store_path)
     if main_msgs is None:
         return
-    r = msg.readings(main_msgs, names=registry.SENSORS)
+    r = written(msg.readings(main_msgs, names=registry.SENSORS), "batch-readings")
     store.upsert(routing.raw_series(r), store_path)
     part = daily_partials(r).withColumn("batch_id", F.lit(batch_id))
     part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(

@@ -121,6 +121,12 @@ def test_backfill_reads_each_message_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 11
 
 
+def test_merging_a_batch_reads_each_message_once(spark, tmp_path):
+    messages, reads = counted(spark, topic(spark, CASES))
+    store_jobs.merge_batch(spark, messages, None, str(tmp_path), 0)
+    assert reads.value == len(CASES)
+
+
 def test_late_routing_by_label(spark):
     names = ["W1_toprocess", "W1", "TH1", "W1_TOPROCESS", " W1_toprocess"]
     rows = [(n, "gw-1", f'{{"m_name": "{n}", "m_value": 1, "m_timestamp": "2024-01-01 00:00:00"}}') for n in names]
