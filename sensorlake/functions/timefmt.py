@@ -11,8 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted wire form of a reading time: date, a space, time, optional 1-3 fraction digits.
-READING_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?$"
-READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
+READING_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?\z"
 
 # Legacy cells may carry up to six fraction digits.
 CELL_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
@@ -28,19 +27,9 @@ def _strict_time(text: Column, pattern: str, fmt: str) -> Column:
 def parse_reading_time(text: Column) -> Column:
     """Reading time text to TIMESTAMP, NULL for anything not in the accepted form or not a real date.
 
-    The fixed-width pattern rejects ISO ``T`` text, epoch digits, words and
-    longer fractions; the shape check in front of it (length, a space at
-    position 11, a leading digit) keeps it from reading a wider year and
-    settles most rows without the regular expression.
+    After the check of the form, a cast reads these much faster than a parser with a date pattern does.
     """
-    shaped = (
-        F.length(text).isin(19, 21, 22, 23)
-        & (F.substring(text, 11, 1) == " ")
-        & (F.substring(text, 5, 1) == "-")
-    )
-    return F.when(
-        shaped & F.substring(text, 1, 4).rlike(r"^\d{4}$"), F.try_to_timestamp(text, F.lit(READING_TIME_FORMAT))
-    )
+    return F.when(text.rlike(READING_TIME_RE), text.try_cast("timestamp"))
 
 
 def parse_cell_time(text: Column) -> Column:

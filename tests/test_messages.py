@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from sensorlake.functions.timefmt import parse_reading_time
 from sensorlake.operators import routing
 from sensorlake.plans import store_jobs
 from sensorlake.sources import cells
@@ -127,6 +128,14 @@ def test_merging_a_batch_reads_each_message_once(spark, tmp_path):
     assert reads.value == len(CASES)
 
 
+def test_only_the_accepted_forms_are_reading_times(spark):
+    good = ["2024-02-29 23:59:59", "2024-01-01 00:00:00.5", "2024-01-01 00:00:00.25", "2024-01-01 00:00:00.125"]
+    bad = ["2023-02-29 00:00:00", "2024-01-01 1:00:00Z", "2024-01-01 00:00:00\n", " 2024-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:00.1234", "2024-01-01"]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
+    read = rows.where(parse_reading_time(F.col("text")).isNotNull()).collect()
+    assert {r["text"] for r in read} == set(good)
+
+
 def test_late_routing_by_label(spark):
     names = ["W1_toprocess", "W1", "TH1", "W1_TOPROCESS", " W1_toprocess"]
     rows = [(n, "gw-1", f'{{"m_name": "{n}", "m_value": 1, "m_timestamp": "2024-01-01 00:00:00"}}') for n in names]
