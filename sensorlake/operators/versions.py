@@ -26,5 +26,6 @@ def latest_versions(
     """One row per ``key``: the columns ``keep`` and ``order`` of the row with the greatest ``order``."""
     carried = F.struct(*[F.col(c) for c in keep + order])
     ranked = F.struct(*[F.col(c) for c in order])
-    reduced = points.groupBy(*key).agg(F.max_by(carried, ranked).alias("_w"))
+    # Spark sorts the points for this. With the time first, comparing two of them rarely needs their texts.
+    reduced = points.groupBy(*reversed(key)).agg(F.max_by(carried, ranked).alias("_w"))
     return reduced.select(*key, *[F.col(f"_w.{c}").alias(c) for c in keep + order])

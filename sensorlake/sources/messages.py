@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.timefmt import day_start, format_reading_time, parse_reading_time, trimmed_site
 
@@ -86,22 +87,25 @@ def one_object(value: Column) -> Column:
 
     Only texts with more than one closing brace are looked through a second time.
     """
+    simple = value.startswith("{") & (F.instr(value, "}") == F.length(value))
     text = F.btrim(value, F.lit(" \t\r\n"))
     plain = F.instr(text, "}") == F.length(text)
     counted = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return text.startswith("{") & text.endswith("}") & (plain | F.coalesce(counted, F.lit(False)))
+    return F.when(simple, F.lit(True)).otherwise(text.startswith("{") & text.endswith("}") & (plain | F.coalesce(counted, F.lit(False))))
+
+
+def _bad_json(value: Column, j: Column) -> Column:
+    # A syntax error leaves every field NULL; a value of the wrong type keeps the other fields.
+    return value.isNull() | j.isNull() | j["m_name"].isNull() | ~name_is_string(value) | ~one_object(value)
+
+
+def _first_reason(bad_json: Column, ts: Column, failed: Column) -> Column:
+    return F.when(bad_json, F.lit("bad_json")).when(ts.isNull(), F.lit("bad_timestamp")).when(failed, F.lit("bad_value"))
 
 
 def _reason(value: Column, j: Column, ts: Column) -> Column:
     """First quarantine reason of a parsed reading message, NULL when it is a good reading."""
-    failed = j[_CORRUPT].isNotNull()
-    # A syntax error leaves every field NULL; a value of the wrong type keeps the other fields.
-    bad_json = value.isNull() | j.isNull() | j["m_name"].isNull() | ~name_is_string(value) | ~one_object(value)
-    return (
-        F.when(bad_json, F.lit("bad_json"))
-        .when(ts.isNull(), F.lit("bad_timestamp"))
-        .when(failed, F.lit("bad_value"))
-    )
+    return _first_reason(_bad_json(value, j), ts, j[_CORRUPT].isNotNull())
 
 
 def parse_readings(messages: DataFrame) -> DataFrame:
@@ -123,15 +127,24 @@ def parse_readings(messages: DataFrame) -> DataFrame:
         *arrival,
         _parsed_once(value, READING_SCHEMA),
     )
-    held = [*carried, "site", "raw", *(["arrival"] if arrival else []), "j"]
-    timed = parsed.select(*held, _once(parse_reading_time(F.col("j.m_timestamp")).alias("ts")))
-    checked = timed.select(*held, "ts", _once(_reason(F.col("raw"), F.col("j"), F.col("ts")).alias("reason")))
+    # One more barrier for all that is worked out from the text; what follows is cheap enough to be repeated.
+    held = [*carried, "site", "raw", *(["arrival"] if arrival else [])]
+    checked = parsed.select(
+        *held,
+        _once(
+            F.col("j.m_name").alias("name"),
+            F.col("j.m_value").alias("number"),
+            parse_reading_time(F.col("j.m_timestamp")).alias("ts"),
+            _bad_json(F.col("raw"), F.col("j")).alias("bad_json"),
+            F.col("j")[_CORRUPT].isNotNull().alias("failed"),
+        ),
+    ).select(*held, "name", "number", "ts", _first_reason(F.col("bad_json"), F.col("ts"), F.col("failed")).alias("reason"))
     corrupt = F.col("reason").isNotNull()
     return checked.select(
         *carried,
         "site",
-        F.when(~corrupt, F.col("j.m_name")).alias("m_name"),
-        F.when(~corrupt, F.col("j.m_value")).alias("m_value"),
+        F.when(~corrupt, F.col("name")).alias("m_name"),
+        F.when(~corrupt, F.col("number")).alias("m_value"),
         F.when(~corrupt, F.col("ts")).alias("m_timestamp"),
         *(["arrival"] if arrival else []),
         corrupt.alias("is_corrupt"),
@@ -146,8 +159,11 @@ def distinct_records(df: DataFrame) -> DataFrame:
     The shuffle hashes on the record key, which is unique per record, so no
     site or sensor, however busy, lands in a single task. Filter before calling
     this: filters on parsed columns cannot be pushed below the deduplication.
+    Texts, which copies share as well, are part of the key: Spark then removes
+    copies in a hash table, while texts outside the key make it sort all rows.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in RECORD_KEY]
+    return df.dropDuplicates([*RECORD_KEY, *texts])
 
 
 #: Columns of :func:`marked_versions`.
@@ -164,7 +180,7 @@ def marked_versions(parsed: DataFrame) -> DataFrame:
     of these; they are spread by offset and all stay.
     """
     spread = F.when(F.col("is_corrupt"), F.col("offset"))
-    versions = Window.partitionBy("site", "m_name", "m_timestamp", spread).orderBy("arrival", "partition", "offset", "topic")
+    versions = Window.partitionBy("m_timestamp", "m_name", "site", spread).orderBy("arrival", "partition", "offset", "topic")
     record = F.struct(*RECORD_KEY)
     following = F.lead(record).over(versions)
     marked = parsed.withColumns({"_next": following, "latest": following.isNull()})
@@ -182,17 +198,13 @@ def readings_of(parsed: DataFrame, names: tuple[str, ...] | None = None) -> Data
     good = parsed.where(~F.col("is_corrupt") & F.col("site").isNotNull())
     if names is not None:
         good = good.where(F.col("m_name").isin(list(names)))
-    return distinct_records(good).select(
-        "topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"
-    )
+    return distinct_records(good.select("topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"))
 
 
 def good_readings(messages: DataFrame) -> DataFrame:
     """Parsed readings that are not corrupt, one per record; the site may be NULL."""
     parsed = parse_readings(messages).where(~F.col("is_corrupt"))
-    return distinct_records(parsed).select(
-        "topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"
-    )
+    return distinct_records(parsed.select("topic", "partition", "offset", "site", "m_name", "m_value", "m_timestamp", "arrival"))
 
 
 def ingest(messages: DataFrame) -> DataFrame:

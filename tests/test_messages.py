@@ -202,3 +202,12 @@ def test_text_around_the_object_makes_a_message_corrupt(spark):
     texts = [good + " \n", good + " x", good + good, good + "," + good, "[" + good + "]", good.replace("}}", "}} }")]
     got = msg.parse_readings(topic(spark, [("", "gw-a", t) for t in texts])).orderBy("offset").collect()
     assert [r["reason"] for r in got] == [None] + ["bad_json"] * 5
+
+
+def test_copies_are_removed_without_sorting(spark):
+    """A record delivered twice counts once, and finding that takes a hash table instead of a sort of all readings."""
+    twice = topic(spark, [CASES[0]] * 2).withColumn("offset", F.lit(7).cast("bigint"))
+    once = msg.readings(twice, names=("TH1",))
+    assert [tuple(r) for r in once.select("offset", "site", "m_name", "m_value").collect()] == [(7, "gw-1", "TH1", 1.0)]
+    plan = once._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
