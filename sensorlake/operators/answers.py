@@ -15,6 +15,7 @@ from sensorlake.functions.timefmt import day_start
 from sensorlake.operators import balance as bal
 from sensorlake.operators import routing
 from sensorlake.operators.rollup import daily_partials, finish_partials, merge_partials
+from sensorlake.session import written
 
 #: Numbers that are further apart than this share of the larger one differ.
 TOLERANCE = 1e-9
@@ -45,7 +46,7 @@ def _differ(a: Column, b: Column) -> Column:
 
 def versions(points: DataFrame) -> DataFrame:
     """All versions of raw and late points: from ``since`` until before ``until`` (NULL: still) a version was the latest; ``current`` is today's value."""
-    newest_first = Window.partitionBy("site", "series", "ts").orderBy(*[F.desc(c) for c in ("arrival", "partition", "offset")])
+    newest_first = Window.partitionBy("ts", "series", "site").orderBy(*[F.desc(c) for c in ("arrival", "partition", "offset")])
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return points.select(
         "site",
@@ -93,12 +94,12 @@ def daily_as_of(times: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataF
     """Daily rows of the distinct (site, asof) in ``times`` from readings that had arrived by then, and daily rows of all readings.
 
     As on a clock, a time is made up of whole days of arrival, the whole minutes of its last day and the readings of its last minute.
-    So no reading is looked at again for each request that follows it.
+    So no reading is looked at again for each request that follows it. Sums and results are written, as several steps use them.
     """
     minute = lambda ts: F.date_trunc("minute", ts)
     stamped = readings.withColumn("minute", minute(F.col("arrival")))
-    minutes = daily_partials(stamped, ("site", "minute")).withColumn("arrived", day_start(F.col("minute")))
-    days = merge_partials(minutes, ("site", "arrived"))
+    minutes = written(daily_partials(stamped, ("site", "minute")).withColumn("arrived", day_start(F.col("minute"))), "sums-by-minute")
+    days = written(merge_partials(minutes, ("site", "arrived")), "sums-by-day")
     today = times.withColumn("arrived", day_start(F.col("asof")))
     parts = [
         today.withColumnRenamed("arrived", "today").join(days, "site").where(F.col("arrived") < F.col("today")),
@@ -107,7 +108,8 @@ def daily_as_of(times: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataF
     ]
     columns = ["site", "asof", "m_name", "day", "n", "total", "highest", "the_timestamp"]
     then = parts[0].select(columns).unionByName(parts[1].select(columns)).unionByName(parts[2].select(columns))
-    return finish_partials(merge_partials(then, ("site", "asof")), ("site", "asof")), finish_partials(merge_partials(days))
+    rows = finish_partials(merge_partials(then, ("site", "asof")), ("site", "asof")), finish_partials(merge_partials(days))
+    return written(rows[0], "daily-then"), written(rows[1], "daily-now")
 
 
 def _day_points(daily: DataFrame) -> DataFrame:

@@ -73,3 +73,11 @@ def test_corrected_late_and_running_values(spark):
 
 def test_without_readings(spark):
     assert counts(spark, [], [], (1, "a", ["TH1_raw", "TH1_aggr"], None, None)) == {(0, "TH1_raw"): (0, 0, 0), (0, "TH1_aggr"): (0, 0, 0)}
+
+
+def test_days_are_summed_once_for_all_series(spark):
+    """Daily and balance series both use the daily rows, which are kept as tables instead of being worked out for each of them."""
+    times = spark.createDataFrame([("a", hour(5))], "site STRING, asof TIMESTAMP")
+    then, now = answers.daily_as_of(times, readings(spark, ("HVAC1", 1.0, 1, 1), ("HVAC1", 2.0, 2, 30)))
+    assert then.inputFiles() and now.inputFiles()
+    assert [r["window_daily_values"] for df in (then, now) for r in df.collect()] == [1.0, 3.0]
