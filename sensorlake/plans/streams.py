@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import registry
-from sensorlake.operators import closing
+from sensorlake.operators import closing, routing
 from sensorlake.operators.balance import BALANCE_COLUMNS
 from sensorlake.operators.rollup import daily_partials
 from sensorlake.plans import common
@@ -111,16 +111,19 @@ def stream_watermark(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "stream-watermark")
     messages = common.main_messages(spark, folder)
-    schema = tables.message_schema(spark, folder, tables.SENSOR_MESSAGES)
-    for start, end in replay.periods(messages, REPLAY_DAYS):
-        replay.land(messages, f"{root}/landing", start, end)
-        source = jobs.topic_files(spark, f"{root}/landing", schema)
-        jobs.run_to_end([jobs.start_daily_branch(spark, source, root, f"{root}/checkpoints/daily")])
+    starts = [start for start, _ in replay.periods(messages, REPLAY_DAYS)]
+    # Parsed and dealt to their periods once, for the stream and for the comparison.
+    archive = replay.by_period(jobs.stream_readings(messages), f"{root}/archive", starts, "arrival")
+    readings = archive.drop("period")
+    for period in range(1, len(starts) + 1):
+        replay.land(archive.where(F.col("period") == period).drop("period"), f"{root}/landing")
+        source = jobs.topic_files(spark, f"{root}/landing", readings.schema)
+        jobs.run_to_end([jobs.start_daily_rollup(spark, source, root, f"{root}/checkpoints/daily")])
     keys = ["site", "m_name", "day"]
     streamed = jobs.read_daily_state(spark, root).select(*keys, F.col("n").alias("counted"))
     # A day is closed for all sites and sensors at once; where none of its readings was counted, the stream has no row.
     closed_before = streamed.agg(F.max("day")).first()[0]
-    batch = daily_partials(msg.readings(messages, names=registry.SENSORS)).select(*keys, F.col("n").alias("readings"))
+    batch = daily_partials(msg.distinct_records(routing.only(readings, *registry.SENSORS))).select(*keys, F.col("n").alias("readings"))
     joined = batch.where(F.col("day") <= F.lit(closed_before).cast("timestamp")).join(streamed, keys, "left")
     counted = F.coalesce("counted", F.lit(0))
     return joined.select(*keys, "readings", counted.alias("counted"), (F.col("readings") - counted).alias("dropped"))

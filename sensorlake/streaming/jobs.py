@@ -146,7 +146,7 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
     written per batch id (a replay overwrites its own batch), then the
     balance of each touched site is recomputed over its daily rows, which are
     one per sensor and day, and both kinds of series are upserted from the
-    first day on that the batch has closed.
+    first day on that the batch has closed. A batch that closes no day changes nothing there.
     """
     registered = windows.where(F.col("m_name").isin(list(registry.SENSORS)) & (F.col("n") > 0))
     daily_rows = finish_partials(registered, keep=("n",))
@@ -154,7 +154,10 @@ def daily_batch(spark: SparkSession, windows: DataFrame, root: str, batch_id: in
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(f"{root}/daily")
     state = read_daily_state(spark, root)
-    changed = common.first_days(state.where(F.col("batch_id") == batch_id))
+    closed = state.where(F.col("batch_id") == batch_id)
+    if closed.isEmpty():
+        return
+    changed = common.first_days(closed)
     store.upsert(common.refreshed_points(state.drop("batch_id", "n"), changed), f"{root}/store", merged=True)
 
 
@@ -272,8 +275,21 @@ def start_daily_branch(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the daily branch: watermark, one-day windows in append mode, aggregates and balance upserted."""
+    return start_daily_rollup(spark, stream_readings(messages), root, checkpoint, delay, available_now, processing_time)
+
+
+def start_daily_rollup(
+    spark: SparkSession,
+    readings: DataFrame,
+    root: str,
+    checkpoint: str,
+    delay: str = "0 seconds",
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """The daily branch over a stream of readings that :func:`stream_readings` has parsed before."""
     use_utc(spark)
-    windows = daily_windows(stream_readings(messages), delay)
+    windows = daily_windows(readings, delay)
     writer = (
         windows.writeStream.outputMode("append")
         .foreachBatch(lambda df, bid: daily_batch(spark, df, root, bid))

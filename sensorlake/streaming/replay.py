@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +32,14 @@ def periods(messages: DataFrame, days: int) -> Iterator[tuple[datetime, datetime
     while first is not None and first <= last:
         yield first, first + timedelta(days=days)
         first += timedelta(days=days)
+
+
+def by_period(messages: DataFrame, path: str, starts: list[datetime], arrived: str = "timestamp") -> DataFrame:
+    """The messages written to ``path`` in one pass, with a folder for each arrival period, and read back from there.
+
+    ``period`` counts the ``starts`` up to a message's arrival, so a filter on it reads that period's messages only.
+    """
+    number = reduce(add, [(F.col(arrived) >= F.lit(start)).cast("int") for start in starts], F.lit(0))
+    numbered = messages.withColumn("period", number)
+    numbered.write.partitionBy("period").parquet(path)
+    return messages.sparkSession.read.schema(numbered.schema).parquet(path)

@@ -16,7 +16,7 @@ from sensorlake.operators.rollup import daily_rollup
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans import streams
 from sensorlake.sources import messages as msg
-from sensorlake.sources import store
+from sensorlake.sources import commits, store
 from sensorlake.streaming import jobs, replay
 
 SCHEMA = "key STRING, value STRING, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestamp_type INT"
@@ -186,3 +186,25 @@ def test_replayed_topic_loses_readings_only_of_closed_days(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "sensor_messages.parquet"))
     got = streams.stream_watermark(spark, str(tmp_path)).orderBy("day").collect()
     assert [tuple(r)[2:] for r in got] == [(days[0], 2, 1, 1), (days[1], 1, 1, 0), (days[2], 1, 1, 0)]
+
+
+def test_replay_parses_the_topic_once(spark, tmp_path, monkeypatch):
+    """Made-up messages of five weeks: the weekly stream and the comparison share one parsed copy."""
+    rows = [
+        ("gw-a", f'{{"m_name": "W1", "m_value": 1, "m_timestamp": "{at:%Y-%m-%d %H:%M:%S}"}}', "input", 0, i, at, 0)
+        for i, at in enumerate(T0 + timedelta(days=8 * week) for week in range(5))
+    ]
+    spark.createDataFrame(rows + rows[:1], SCHEMA).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    parse, calls = msg.parse_readings, []
+    monkeypatch.setattr(msg, "parse_readings", lambda messages: calls.append(1) or parse(messages))
+    got = streams.stream_watermark(spark, str(tmp_path)).collect()
+    assert len(calls) == 1
+    assert sorted(tuple(r)[3:] for r in got) == [(1, 1, 0)] * 4
+
+
+def test_batch_that_closes_no_day_leaves_the_store_alone(spark, tmp_path):
+    root = str(tmp_path / "job")
+    empty = spark.createDataFrame([], "site STRING, m_name STRING, day TIMESTAMP, n BIGINT, total DOUBLE, highest DOUBLE, the_timestamp TIMESTAMP")
+    jobs.daily_batch(spark, empty, root, 0)
+    assert jobs.read_daily_state(spark, root).count() == 0
+    assert commits.snapshot(spark, f"{root}/store").found == []
