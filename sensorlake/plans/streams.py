@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from sensorlake import registry
 from sensorlake.operators import closing, routing
 from sensorlake.operators.balance import BALANCE_COLUMNS
-from sensorlake.operators.rollup import daily_partials
+from sensorlake.operators.rollup import daily_partials, daily_rollup
 from sensorlake.plans import common
-from sensorlake.plans.rollups import daily_all_sensors
 from sensorlake.session import run_dir, use_utc, written
 from sensorlake.sources import messages as msg
 from sensorlake.sources import publish, store, tables
@@ -93,10 +92,11 @@ def publish_output_topics(spark: SparkSession, folder: str, root: str | None = N
     topics = f"{root}/topics"
     source = topic_stream_of(spark, folder, tables.SENSOR_MESSAGES)
     jobs.run_to_end([jobs.start_publishing(spark, source, root, topics, OUTPUT_RAW)])
-    publish.append_to_topic(msg.daily_messages(daily_all_sensors(spark, folder)), topics, OUTPUT_DAILY)
-    held = spark.read.parquet(topics)
-    raw = msg.parse_readings(held.where(F.col("topic") == OUTPUT_RAW))
-    daily = msg.parse_daily(held.where(F.col("topic") == OUTPUT_DAILY))
+    # What was published is read back once, for the daily values and for the result.
+    published = msg.parse_readings(spark.read.parquet(topics).where(F.col("topic") == OUTPUT_RAW))
+    raw = written(published.select("topic", "site", "m_name", "m_timestamp", "m_value"), "published-readings")
+    publish.append_to_topic(msg.daily_messages(daily_rollup(raw.where(F.col("site").isNotNull()))), topics, OUTPUT_DAILY)
+    daily = msg.parse_daily(spark.read.parquet(topics).where(F.col("topic") == OUTPUT_DAILY))
     columns = (("m_timestamp", "m_value"), ("the_timestamp", "window_daily_values"))
     back = [t.select("topic", "site", "m_name", F.col(ts).alias("ts"), F.col(value).alias("value")) for t, (ts, value) in zip((raw, daily), columns)]
     return back[0].unionByName(back[1])

@@ -174,11 +174,13 @@ def publish_batch(spark: SparkSession, batch: DataFrame, root: str, topics: str,
     parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, root, batch_id)
-        good = msg.distinct_records(parsed.where(~F.col("is_corrupt")))
+        good = parsed.where(~F.col("is_corrupt"))
         keys = good.select(*msg.RECORD_KEY)
         _write_batch(keys, f"{root}/published", batch_id)
-        published = spark.read.schema(keys.withColumn("batch_id", F.lit(batch_id)).schema).parquet(f"{root}/published")
-        new = good.join(published.where(F.col("batch_id") < batch_id), list(msg.RECORD_KEY), "left_anti")
+        new = msg.distinct_records(good)
+        if batch_id > 0:
+            published = spark.read.schema(keys.withColumn("batch_id", F.lit(batch_id)).schema).parquet(f"{root}/published")
+            new = new.join(published.where(F.col("batch_id") < batch_id), list(msg.RECORD_KEY), "left_anti")
         publish.append_to_topic(msg.raw_messages(new), topics, topic, batch_id)
     finally:
         parsed.unpersist()

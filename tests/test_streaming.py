@@ -208,3 +208,15 @@ def test_batch_that_closes_no_day_leaves_the_store_alone(spark, tmp_path):
     jobs.daily_batch(spark, empty, root, 0)
     assert jobs.read_daily_state(spark, root).count() == 0
     assert commits.snapshot(spark, f"{root}/store").found == []
+
+
+def test_publishing_parses_each_message_once_on_either_side(spark, tmp_path, monkeypatch):
+    """Made-up readings, one of them delivered twice: parsed when they are published and when the topic is read back."""
+    rows = made_up_messages()
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    parse, calls = msg.parse_readings, []
+    monkeypatch.setattr(msg, "parse_readings", lambda messages: calls.append(1) or parse(messages))
+    got = streams.publish_output_topics(spark, str(tmp_path)).groupBy("topic").count().collect()
+    assert len(calls) == 2
+    # Without the copy and the corrupt message; three sensors of two sites over three days.
+    assert {r["topic"]: r["count"] for r in got} == {"output_raw": len(rows) - 2, "output_aggr": 18}
