@@ -84,8 +84,9 @@ def raw_batch(
     parsed = msg.parse_readings(tables.spread_records(batch)).persist()
     try:
         _batch_quarantine(parsed, root, batch_id)
-        r = msg.readings_of(parsed, names=registry.SENSORS)
-        store.upsert(routing.raw_series(r), store_path)
+        # Copies of a record are versions of one point, which the store reduces anyway.
+        good = parsed.where(~F.col("is_corrupt") & F.col("site").isNotNull())
+        store.upsert(routing.raw_series(good), store_path)
     finally:
         parsed.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
