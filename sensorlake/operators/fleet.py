@@ -12,18 +12,28 @@ from sensorlake import registry
 POINT = ("site", "series", "ts")
 
 
-def by_precedence(feeds: dict[str, DataFrame]) -> DataFrame:
+def by_precedence(feeds: dict[str, DataFrame], unique: tuple[str, ...] = ()) -> DataFrame:
     """One row per site, series and time that any feed has, with ``feed``: the first feed in order wins, even with a NULL value.
 
-    Where one feed has several values for a time, the greatest wins. All feeds are merged in one aggregate.
+    Where one feed has several values for a time, the greatest wins. Feeds that have each time only once can be named in ``unique``:
+    where such a feed is a site's only one, its points are passed on as they are. All others are merged in one aggregate.
     """
-    ranked = [
-        points.select(*POINT, "name", "value", F.lit(name).alias("feed"), F.lit(-rank).alias("_rank"))
+    ranked = {
+        name: points.select(*POINT, "name", "value", F.lit(name).alias("feed"), F.lit(-rank).alias("_rank"))
         for rank, (name, points) in enumerate(feeds.items())
-    ]
+    }
+    alone, merging = [], list(ranked.values())
+    if unique:
+        # One row for each site and feed.
+        users = reduce(DataFrame.unionByName, [rows.select("site", "feed").distinct() for rows in ranked.values()])
+        several = F.broadcast(users.groupBy(F.col("site").alias("_site")).count().where("count > 1"))
+        same_site = F.col("site").eqNullSafe(F.col("_site"))
+        alone = [ranked[name].join(several, same_site, "left_anti").drop("_rank") for name in unique]
+        merging = [rows.join(several, same_site, "left_semi") if name in unique else rows for name, rows in ranked.items()]
     winner = F.max_by(F.struct("name", "value", "feed"), F.struct("_rank", "value")).alias("_w")
-    merged = reduce(DataFrame.unionByName, ranked).groupBy(*POINT).agg(winner)
-    return merged.select("site", "series", "_w.name", "ts", "_w.value", "_w.feed")
+    merged = reduce(DataFrame.unionByName, merging).groupBy(*POINT).agg(winner)
+    rows = reduce(DataFrame.unionByName, alone, merged.select(*POINT, "_w.name", "_w.value", "_w.feed"))
+    return rows.select("site", "series", "name", "ts", "value", "feed")
 
 
 def monthly_consumption(points: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def fleet_series_store(spark: SparkSession, folder: str) -> DataFrame:
         "export": exported_points(spark, folder),
         "legacy": store_jobs.legacy_cells_import(spark, folder),
     }
-    merged = written(fleet.by_precedence(feeds), "fleet-points")
+    # Three of them are read from stores, which keep one point for each time.
+    merged = written(fleet.by_precedence(feeds, unique=("stream", "edge", "legacy")), "fleet-points")
     store.upsert(merged.drop("feed"), f"{run_dir(spark, 'fleet')}/store", merged=True)
     return merged
 

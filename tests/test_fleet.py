@@ -26,6 +26,18 @@ def test_first_feed_wins_even_with_null(spark):
     assert got == {("a", 0): (None, "first"), ("a", 1): (4.0, "second"), ("b", 0): (5.0, "third")}
 
 
+def test_points_of_a_sites_only_feed_are_not_merged(spark):
+    """Made-up feeds: site a is on two of them, b and c are on one each. A copy shows which points went through the aggregate."""
+    feeds = {
+        "first": points(spark, ("a", "x", 0, 1.0), ("b", "x", 0, 2.0), ("b", "x", 0, 2.0), (None, "x", 0, 7.0)),
+        "second": points(spark, ("a", "x", 0, 9.0), ("a", "x", 1, 3.0), (None, "x", 0, 8.0)),
+        "third": points(spark, ("c", "x", 0, 4.0), ("c", "x", 0, 5.0)),
+    }
+    got = [(r["site"], r["value"], r["feed"]) for r in fleet.by_precedence(feeds, unique=("first", "second")).collect()]
+    expected = [("a", 1.0, "first"), ("a", 3.0, "second"), ("b", 2.0, "first"), ("b", 2.0, "first"), ("c", 5.0, "third"), (None, 7.0, "first")]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_reconcile_statuses(spark):
     stored = points(spark, ("a", "x", 0, 1.0), ("a", "x", 1, 1.0), ("a", "x", 2, None), ("a", "x", 3, 1.0), ("a", "x", 5, 0.0))
     rebuilt = points(spark, ("a", "x", 0, 1.0 + 1e-12), ("a", "x", 1, 1.1), ("a", "x", 2, 1.0), ("a", "x", 4, 1.0), ("a", "x", 5, 0.0))
