@@ -40,6 +40,14 @@ _JSON_OPTIONS = {
 
 _NAME_KEY = '"m_name"'
 
+# A reading in the usual spelling, where the text alone gives the fields: a name of printable ASCII without escapes, a number of at most
+# 32 digits and a reading time. "-0" is left to the parser, which reads it as 0.
+_PLAIN_READING = (
+    r'^\{"m_name": ?"[ !#-\[\]-~]*+", ?'
+    r'"m_value": ?(?:-?[1-9]\d{0,14}+|0|-0(?=\.))(?:\.\d{1,17}+)?(?:[eE][+-]?\d{1,2})?, ?'
+    r'"m_timestamp": ?"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,3})?"\}\z'
+)
+
 PARSED_COLUMNS = (
     "topic",
     "partition",
@@ -66,11 +74,6 @@ def _parsed_once(value: Column, schema: str) -> Column:
     return F.inline_outer(F.array(F.struct(F.from_json(value, schema, _JSON_OPTIONS).alias("j"))))
 
 
-def _once(*cols: Column) -> Column:
-    """Columns computed once per row behind a generator barrier, so later expressions do not re-inline them."""
-    return F.inline_outer(F.array(F.struct(*cols)))
-
-
 def name_is_string(value: Column) -> Column:
     """Whether the message's own m_name is a JSON string, whatever objects inside it hold.
 
@@ -108,6 +111,28 @@ def _reason(value: Column, j: Column, ts: Column) -> Column:
     return _first_reason(_bad_json(value, j), ts, j[_CORRUPT].isNotNull())
 
 
+def _plain_fields(value: Column) -> dict[str, Column]:
+    """The fields of a reading in the usual spelling, cut out at its quotes; ``plain`` is false for all other texts."""
+
+    def part(n: int) -> Column:
+        return F.substring_index(F.substring_index(value, '"', n), '"', -1)
+
+    number = F.btrim(part(7), F.lit(":, ")).try_cast("double")
+    fields = {"plain": F.coalesce(value.rlike(_PLAIN_READING), F.lit(False)), "plain_name": part(4), "plain_number": number, "plain_ts": part(10).try_cast("timestamp")}
+    return {f"_{name}": column for name, column in fields.items()}
+
+
+def _parsed_fields(value: Column) -> Column:
+    """Name, number, time and flaws of a message by the JSON parser, worked out once like in :func:`_parsed_once`; nothing for plain ones."""
+
+    def fields(j: Column) -> Column:
+        ts = parse_reading_time(j["m_timestamp"])
+        return F.struct(j["m_name"].alias("name"), j["m_value"].alias("number"), ts.alias("ts"), _reason(value, j, ts).alias("reason"))
+
+    read = F.transform(F.array(F.from_json(value, READING_SCHEMA, _JSON_OPTIONS)), fields)
+    return F.inline_outer(F.when(~F.col("_plain"), read))
+
+
 def parse_readings(messages: DataFrame) -> DataFrame:
     """Parse reading messages, one output row per input row (copies are not removed here).
 
@@ -119,26 +144,12 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     """
     carried = [c for c in RECORD_KEY if c in messages.columns]
     arrival = [F.col("timestamp").alias("arrival")] if "timestamp" in messages.columns else []
-    value = F.col("value")
-    parsed = messages.select(
-        *carried,
-        trimmed_site(F.col("key")).alias("site"),
-        value.alias("raw"),
-        *arrival,
-        _parsed_once(value, READING_SCHEMA),
-    )
-    # One more barrier for all that is worked out from the text; what follows is cheap enough to be repeated.
-    held = [*carried, "site", "raw", *(["arrival"] if arrival else [])]
-    checked = parsed.select(
-        *held,
-        _once(
-            F.col("j.m_name").alias("name"),
-            F.col("j.m_value").alias("number"),
-            parse_reading_time(F.col("j.m_timestamp")).alias("ts"),
-            _bad_json(F.col("raw"), F.col("j")).alias("bad_json"),
-            F.col("j")[_CORRUPT].isNotNull().alias("failed"),
-        ),
-    ).select(*held, "name", "number", "ts", _first_reason(F.col("bad_json"), F.col("ts"), F.col("failed")).alias("reason"))
+    texts = messages.select(*carried, trimmed_site(F.col("key")).alias("site"), F.col("value").alias("raw"), *arrival).withColumns(_plain_fields(F.col("raw")))
+    # Most messages are spelt in one way, and cutting them takes a fraction of the parser's time.
+    parsed = texts.select("*", _parsed_fields(F.col("raw")))
+    reason = F.when(F.col("_plain"), F.when(F.col("_plain_ts").isNull(), F.lit("bad_timestamp"))).otherwise(F.col("reason"))
+    either = {name: F.when(F.col("_plain"), F.col(f"_plain_{name}")).otherwise(F.col(name)) for name in ("name", "number", "ts")}
+    checked = parsed.withColumns({**either, "reason": reason})
     corrupt = F.col("reason").isNotNull()
     return checked.select(
         *carried,

@@ -211,3 +211,20 @@ def test_copies_are_removed_without_sorting(spark):
     assert [tuple(r) for r in once.select("offset", "site", "m_name", "m_value").collect()] == [(7, "gw-1", "TH1", 1.0)]
     plan = once._jdf.queryExecution().sparkPlan().toString()
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_plain_messages_are_cut_as_the_parser_reads_them(spark):
+    numbers = ["1", "0", "-7", "-0.0", "0.1", "1E5", "1.2480000123E7", "-3.25e-2", "123456789012345.125"]
+    by_parser = ["-0", "01", ".5", "1.", "+1", "NaN", "1e400", "12345678901234567890123"]
+    # Made-up messages, each a second time with a space at its end, which leaves it to the parser.
+    text = '{"m_name": "%s", "m_value": %s, "m_timestamp": "%s"}'
+    time = "2024-01-01 00:00:00"
+    plain = [text % ("TH1", n, time) for n in numbers] + [text % (" a,b:{}", "1", time), text % ("", "1", time), text % ("TH1", "1", "2024-02-30 00:00:00.5")]
+    others = [text % ("TH1", n, time) for n in by_parser] + [text % ("T\\u0048", "1", time), text % ("\u0422H1", "1", time), text % ("TH1", "1", time) + "{}"]
+    texts = plain + others
+    both = topic(spark, [("", "gw-1", t) for t in texts] + [("", "gw-1", t + " ") for t in texts])
+    cut = both.withColumns(msg._plain_fields(F.col("value"))).where("_plain").select("value").collect()
+    assert sorted(r[0] for r in cut) == sorted(plain)
+    rows = msg.parse_readings(both).select("offset", "m_name", F.col("m_value").cast("string"), "m_timestamp", "reason").collect()
+    read = {r[0]: tuple(r[1:]) for r in rows}
+    assert [read[i] for i in range(len(texts))] == [read[i + len(texts)] for i in range(len(texts))]
