@@ -10,7 +10,7 @@ all its versions in one place. Applying it twice equals applying it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POINT_KEY = ("site", "series", "ts")
@@ -29,3 +29,13 @@ def latest_versions(
     # Spark sorts the points for this. With the time first, comparing two of them rarely needs their texts.
     reduced = points.groupBy(*reversed(key)).agg(F.max_by(carried, ranked).alias("_w"))
     return reduced.select(*key, *[F.col(f"_w.{c}").alias(c) for c in keep + order])
+
+
+def last_rows(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    """The rows of greatest ``order`` for each ``key``, whole, like :func:`latest_versions` but with one sort instead of two.
+
+    It suits keys with few versions each, since all versions of a key meet in one place. Rows that are already dealt by some
+    of the key's columns stay where they are.
+    """
+    versions = Window.partitionBy(*reversed(key)).orderBy(*order)
+    return rows.withColumn("_later", F.lead(F.lit(True)).over(versions)).where(F.col("_later").isNull()).drop("_later")

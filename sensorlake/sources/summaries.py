@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.operators.versions import latest_versions
+from sensorlake.operators.versions import last_rows
 from sensorlake.session import written
 from sensorlake.sources import commits, store
 
 RESOLUTIONS = ("hour", "day", "month")
 KEY = ("site", "series", "resolution", "start")
+HOUR = ("site", "series", "start")
 MEASURES = ("points", "filled", "total", "min_value", "max_value", "last_ts", "last_value")
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -39,9 +40,18 @@ SUMMARY_SCHEMA = T.StructType(
 PARTITION_COLUMNS = ("resolution", "series")
 
 
-def of_points(points: DataFrame, resolution: str = "hour") -> DataFrame:
-    """Summaries of points (site, series, ts, value), one row per series and period that has any."""
-    return points.groupBy("site", "series", F.date_trunc(resolution, "ts").alias("start")).agg(
+def latest_in_hours(rows: DataFrame) -> DataFrame:
+    """The latest version of every point of the store's ``rows``, which have their hour as ``start``.
+
+    The hour is part of the key, so rows that are already dealt by :data:`HOUR` stay where they are, here and in :func:`of_hours`.
+    """
+    order = ("version", *store.ORDER_COLUMNS)
+    return last_rows(rows.select(*HOUR, "ts", "value", *order), (*HOUR, "ts"), order).drop(*order)
+
+
+def of_hours(points: DataFrame) -> DataFrame:
+    """Summaries of points (site, series, start, ts, value), one row per series and hour that has any."""
+    return points.groupBy(*HOUR).agg(
         F.count(F.lit(1)).alias("points"),
         F.count("value").alias("filled"),
         F.sum("value").alias("total"),
@@ -72,7 +82,7 @@ def read_summaries(spark: SparkSession, path: str, resolution: str | None = None
         rows = rows.where(F.col("resolution") == resolution)
     if series is not None:
         rows = rows.where(F.col("series").isin(list(series)))
-    return latest_versions(rows, KEY, ("version",), MEASURES).drop("version")
+    return last_rows(rows, KEY, ("version",)).select(*KEY, *MEASURES)
 
 
 def _new_writes(at: commits.Snapshot, done: commits.Snapshot) -> list[str]:
@@ -90,19 +100,21 @@ def refresh(spark: SparkSession, store_path: str, path: str) -> int:
     new = _new_writes(at, done)
     if not new:
         return 0
-    rows = commits.read(spark, store_path, store.STORE_SCHEMA, store.PARTITION_COLUMNS, at)
     hour = F.date_trunc("hour", "ts").alias("start")
-    touched = written(rows.where(F.col("write").isin(new)).select("site", "series", "month", hour).distinct(), "touched-hours")
-    # One entry for each series and month that was written to: these are the folders to read.
-    folders = [r[0] for r in touched.select(F.concat_ws("/", "series", "month")).distinct().collect()]
-    inside = rows.where(F.concat_ws("/", "series", "month").isin(folders)).withColumn("start", F.date_trunc("hour", "ts"))
-    if len(at.commits) == 1 and at.commits[0]["merged"]:
-        # The only write touches every hour and has one version of each point.
-        points = rows
+    rows = commits.read(spark, store_path, store.STORE_SCHEMA, store.PARTITION_COLUMNS, at).select("*", hour)
+    series = None
+    if len(new) == len(at.commits):
+        # Every hour is touched. A single write can say that it has one version of each point.
+        single = len(new) == 1 and at.commits[0]["merged"]
+        points = rows if single else latest_in_hours(rows.repartition(*HOUR))
     else:
-        points = store.latest_points(inside.join(touched.drop("month"), ["site", "series", "start"], "left_semi"))
-    found = [written(of_points(points), "hour-summaries")]
-    series = tuple({folder.rpartition("/")[0] for folder in folders})
+        touched = written(rows.where(F.col("write").isin(new)).select(*HOUR, "month").distinct(), "touched-hours")
+        # One entry for each series and month that was written to: these are the folders to read.
+        folders = [r[0] for r in touched.select(F.concat_ws("/", "series", "month")).distinct().collect()]
+        series = tuple({folder.rpartition("/")[0] for folder in folders})
+        inside = rows.where(F.concat_ws("/", "series", "month").isin(folders))
+        points = latest_in_hours(inside.join(touched.drop("month"), list(HOUR), "left_semi"))
+    found = [written(of_hours(points), "hour-summaries")]
     for shorter, longer in zip(RESOLUTIONS, RESOLUTIONS[1:]):
         fresh, period = found[-1], F.date_trunc(longer, "start").alias("_period")
         periods = fresh.select("site", "series", period).distinct()

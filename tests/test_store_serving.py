@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import serving
 from sensorlake.operators.versions import latest_versions
 from sensorlake.plans.serving_jobs import answer_requests
-from sensorlake.sources import commits, store
+from sensorlake.sources import commits, store, summaries
 from tests.compare import close
 
 T0 = datetime(2024, 1, 1)
@@ -292,3 +292,12 @@ def test_a_read_of_one_series_and_week_opens_only_its_files(spark):
     assert [tuple(r) for r in got] == [("gw-1", "TH1_raw", "TH1", T0, 21.0)]
     with pytest.raises(Exception, match="(?i)checksum|not a parquet"):
         store.read_store(spark, path).collect()
+
+
+def test_hourly_summaries_take_one_shuffle_from_the_stored_versions(spark):
+    rows = store.as_store_rows(sample_points(spark)).withColumn("start", F.date_trunc("hour", "ts"))
+    hours = summaries.of_hours(summaries.latest_in_hours(rows.repartition(*summaries.HOUR)))
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    found = {(r["site"], r["series"]): (r["points"], r["filled"], r["total"], r["last_value"]) for r in hours.collect()}
+    assert found == {("gw-1", "TH1_raw"): (1, 1, 21.0, 21.0), ("gw-1", "W1_raw"): (1, 0, None, None), ("gw-2", "TH1_raw"): (1, 1, 30.0, 30.0)}
